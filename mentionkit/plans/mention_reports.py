@@ -10,15 +10,14 @@ from mentionkit.functions.text import strip_space
 from mentionkit.plans.documents import CLINICAL_TRIAL, PUBMED, document_lines
 from mentionkit.plans.mentions import all_mentions, mentions
 
-_SOURCE = F.col("source")
 
 
 def drug_mention_counts(drug_terms: DataFrame, pubmed_raw: DataFrame, trial_raw: DataFrame) -> DataFrame:
     """Per mentioned code: distinct publications, trials and journals, and edge rows."""
     m = all_mentions(drug_terms, pubmed_raw, trial_raw)
     return m.groupBy("drug_atccode").agg(
-        F.countDistinct(F.when(_SOURCE == PUBMED, F.col("pubmed_id"))).alias("publications"),
-        F.countDistinct(F.when(_SOURCE == CLINICAL_TRIAL, F.col("trial_id"))).alias("trials"),
+        F.countDistinct(F.when(F.col("source") == PUBMED, F.col("pubmed_id"))).alias("publications"),
+        F.countDistinct(F.when(F.col("source") == CLINICAL_TRIAL, F.col("trial_id"))).alias("trials"),
         F.countDistinct("journal").alias("journals"),
         F.count(F.lit(1)).alias("edges"),
     )
@@ -36,8 +35,8 @@ def drug_first_mention(drug_terms: DataFrame, pubmed_raw: DataFrame, trial_raw:
     """Earliest mention date per code in publications, in trials and overall."""
     m = all_mentions(drug_terms, pubmed_raw, trial_raw)
     firsts = m.groupBy("drug_atccode").agg(
-        F.min(F.when(_SOURCE == PUBMED, F.col("date"))).alias("first_pubmed"),
-        F.min(F.when(_SOURCE == CLINICAL_TRIAL, F.col("date"))).alias("first_trial"),
+        F.min(F.when(F.col("source") == PUBMED, F.col("date"))).alias("first_pubmed"),
+        F.min(F.when(F.col("source") == CLINICAL_TRIAL, F.col("date"))).alias("first_trial"),
     )
     return firsts.withColumn("first_any", F.least("first_pubmed", "first_trial"))
 

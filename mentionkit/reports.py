@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mentionkit.operators.similarity import near_duplicate_pairs
 from mentionkit.plans import document_reports as docs
+from mentionkit.plans import graph_reports as gr
 from mentionkit.plans import mention_reports as mr
 from mentionkit.plans import mentions as m
 from mentionkit.plans import sales as s
@@ -205,3 +207,22 @@ def client_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     return sa.daily_revenue_forecast(t.shop_txn(spark, root))
+
+
+# Graph and text similarity --------------------------------------------------------------------
+
+
+def drug_journal_components(spark: SparkSession, root: str) -> DataFrame:
+    return gr.drug_journal_components(*_feeds(spark, root))
+
+
+def drug_journal_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return gr.drug_journal_pagerank(*_feeds(spark, root))
+
+
+def title_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct publication titles of at least five words whose word sets have Jaccard >= 0.8."""
+    pairs = near_duplicate_pairs(t.pubmed_raw(spark, root), "title", threshold=0.8, min_words=5)
+    return pairs.select(
+        pairs["text_a"].alias("title_a"), pairs["text_b"].alias("title_b"), "similarity"
+    )

@@ -24,6 +24,8 @@ def read_csv(
     *,
     sep: str = ",",
     header: bool = True,
+    quote: str = '"',
+    escape: str = "\\",
 ) -> DataFrame:
     """Read header CSV files; every column is a string unless ``schema`` says otherwise.
 
@@ -31,7 +33,13 @@ def read_csv(
     (``enforceSchema=False``), so batches whose headers differ are rejected
     instead of having their columns silently swapped. A missing path fails.
     """
-    reader = spark.read.option("header", header).option("sep", sep).option("mode", "FAILFAST")
+    reader = (
+        spark.read.option("header", header)
+        .option("sep", sep)
+        .option("quote", quote)
+        .option("escape", escape)
+        .option("mode", "FAILFAST")
+    )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
@@ -97,17 +105,28 @@ def write_new_dataset(df: DataFrame, path: str, *, compression: str = "snappy")
 
 
 def convert_csv_to_parquet(
-    spark: SparkSession, sources: str | Sequence[str], dest: str, schema: StructType | str
+    spark: SparkSession, sources: str | Sequence[str], dest: str, schema: StructType | str, **csv_options
 ) -> DataFrame:
-    """Read header CSV batches bound by column name and write them as a new Parquet dataset."""
-    return write_new_dataset(read_csv(spark, sources, schema), dest)
+    """Read header CSV batches bound by column name and write them as a new Parquet dataset.
 
+    Fails if ``dest`` exists or if a batch's header does not name the schema's columns.
+    """
+    return write_new_dataset(read_csv(spark, sources, schema, **csv_options), dest)
 
-def convert_inferred(spark: SparkSession, source: str, dest: str, *, sep: str = ",") -> DataFrame:
-    """Convert delimited text to Snappy Parquet, inferring each column's type from all of its values."""
+
+def convert_inferred(
+    spark: SparkSession, source: str, dest: str, *, sep: str = ",", quote: str = '"', escape: str = "\\"
+) -> DataFrame:
+    """Convert delimited text to Snappy Parquet, inferring each column's type from all of its values.
+
+    The whole input is sampled (``samplingRatio=1``), so a fraction in the last
+    row still makes the column a double. Fails if ``dest`` exists.
+    """
     df = (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("quote", quote)
+        .option("escape", escape)
         .option("inferSchema", True)
         .option("samplingRatio", 1.0)
         .option("mode", "FAILFAST")
