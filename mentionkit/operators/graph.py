@@ -97,7 +97,9 @@ def bipartite_pagerank(
 
     def spread(scores: DataFrame, key: str, other: str, targets: DataFrame, target_key: str) -> DataFrame:
         inflow = (
-            arcs.join(scores.select(key, (F.col("score") / F.col("degree")).alias("share")), key)
+            arcs.join(
+                scores.select(key, F.when(F.col("degree") > 0, F.col("score") / F.col("degree")).alias("share")), key
+            )
             .groupBy(other)
             .agg(F.sum("share").alias("inflow"))
         )

@@ -46,9 +46,10 @@ def stream_daily_revenue_watermarked(
     """Daily revenue over the sales stream, dropping lines too far behind the newest sale date seen.
 
     The watermark trails the largest sale date seen so far by ``delay``; a line
-    whose day is older than the watermark when it arrives is dropped, and the
-    state of days behind it is released, so state stays bounded on an endless
-    stream. Output: date, revenue, lines.
+    whose day ended before the watermark is dropped, and the state of days
+    behind it is released, so state stays bounded on an endless stream. As in
+    any Spark stateful query, a micro-batch judges lateness against the
+    watermark reached by the micro-batch before it. Output: date, revenue, lines.
     """
     result = KeyedResultTable(spark, join_path(out_dir, "daily_revenue"), ["date"], RESULT_SCHEMA)
     lines = sales_lines(read_batch_stream(spark, landing, "shop_txn", max_files_per_trigger)).where(
