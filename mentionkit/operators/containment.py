@@ -6,10 +6,13 @@ of the document text's upper case: no word boundaries, no trimming, so
 documents x terms; instead each distinct term key is given an *anchor*, its first
 ``gram`` characters (the whole key when shorter). Every occurrence of the key
 contains its anchor, so a document can only match keys whose anchor is one of
-its own substrings of that length. Documents emit their distinct substrings of
-each anchor length present, an equi-join on the anchor finds the candidates,
-and ``contains`` confirms them. The result is exact, and the work per document
-grows with its length instead of with the dictionary.
+its own substrings of that length. Each document emits one row per start
+position and anchor length present (a plain ``explode`` and ``substring``, so
+the whole step is code-generated), an equi-join on the anchor finds the
+candidates, only the anchor's first occurrence in the text is kept (so each
+document meets each key once), and ``contains`` confirms the match. The result
+is exact, and the work per document grows with its length instead of with the
+dictionary.
 
 Matching runs on distinct keys; the term rows sharing a key are joined back
 afterwards, so duplicate dictionary rows give duplicate output rows as they should.
@@ -33,16 +36,23 @@ DEFAULT_BROADCAST_KEYS = 500_000
 _KEY = "__term_key"
 _ANCHOR = "__term_anchor"
 _TEXT = "__text_key"
+_POS = "__text_pos"
+_LEN = "__gram_len"
 _GRAM = "__text_gram"
 
 
-def _substrings(text, length: int):
-    """Distinct-able array of all substrings of ``text`` with ``length`` characters."""
-    if length == 0:
-        return F.when(text.isNotNull(), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
-    starts = F.sequence(F.lit(1), F.length(text) - F.lit(length - 1))
-    grams = F.transform(starts, lambda i: F.substring(text, i, F.lit(length)))
-    return F.when(F.length(text) >= length, grams).otherwise(F.array().cast("array<string>"))
+def _spread(docs: DataFrame) -> DataFrame:
+    """Give small inputs at least one partition per core before the per-character explode.
+
+    Large inputs already arrive in many file splits and are left as they are; a
+    table stored as one small file would otherwise be matched by a single task.
+    """
+    if docs.isStreaming:
+        return docs
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() >= cores:
+        return docs
+    return docs.repartition(cores)
 
 
 def containment_join(
@@ -66,16 +76,20 @@ def containment_join(
     # One small aggregate over the dictionary: how many keys, and which anchor lengths occur.
     stats = keys.agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.length(_ANCHOR)).alias("lengths")).first()
     n_keys, lengths = stats["n"], sorted(stats["lengths"] or [])
-
-    text = F.upper(F.col(text_col))
-    prepared = docs.withColumn(_TEXT, text)
     if n_keys == 0:
-        fields = docs.schema.fields + terms.schema.fields
-        return docs.sparkSession.createDataFrame([], StructType(fields))
-
-    per_length = [_substrings(F.col(_TEXT), length) for length in lengths]
-    all_grams = per_length[0] if len(per_length) == 1 else F.concat(*per_length)
-    exploded = prepared.withColumn(_GRAM, F.explode(F.array_distinct(all_grams)))
+        return docs.sparkSession.createDataFrame([], StructType(docs.schema.fields + terms.schema.fields))
+
+    # Every (start position, anchor length) of each text, as plain generated rows: explode and
+    # substring stay inside whole-stage code generation. The empty key is anchored at position 1.
+    text = F.col(_TEXT)
+    prepared = _spread(docs).withColumn(_TEXT, F.upper(F.col(text_col))).where(text.isNotNull())
+    last_start = F.greatest(F.length(text), F.lit(1))
+    exploded = (
+        prepared.withColumn(_POS, F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn(_LEN, F.explode(F.array(*[F.lit(n) for n in lengths])))
+        .where((F.col(_POS) + F.col(_LEN) - 1 <= F.length(text)) & ((F.col(_LEN) > 0) | (F.col(_POS) == 1)))
+        .withColumn(_GRAM, F.substring(text, F.col(_POS), F.col(_LEN)))
+    )
 
     n_chunks = 1 if n_keys <= broadcast_keys else math.ceil(2 * n_keys / broadcast_keys)
     parts = []
@@ -84,10 +98,14 @@ def containment_join(
         if n_chunks > 1:
             in_chunk = F.pmod(F.xxhash64(F.col(_KEY)), F.lit(n_chunks)) == chunk
             chunk_keys, chunk_terms = keys.where(in_chunk), term_rows.where(in_chunk)
+        # A key starts with its anchor, so the row at the key's first occurrence is the one
+        # candidate to keep: this confirms the match and yields each (text, key) pair once.
+        # (The test names the key, not the anchor, so the optimizer cannot move it below
+        # the join, where it would scan the text once per position.)
         hits = (
             exploded.join(F.broadcast(chunk_keys), F.col(_GRAM) == F.col(_ANCHOR))
-            .where(F.col(_TEXT).contains(F.col(_KEY)))
-            .drop(_GRAM, _ANCHOR, _TEXT)
+            .where(F.instr(text, F.col(_KEY)) == F.col(_POS))
+            .drop(_GRAM, _ANCHOR, _TEXT, _POS, _LEN)
         )
         parts.append(hits.join(F.broadcast(chunk_terms), _KEY).drop(_KEY))
     out = parts[0]
