@@ -26,9 +26,14 @@ def read_csv(
     header: bool = True,
     quote: str = '"',
     escape: str = "\\",
+    null_value: str = "",
 ) -> DataFrame:
     """Read header CSV files; every column is a string unless ``schema`` says otherwise.
 
+    ``null_value`` is the text that stands for NULL. With the default (empty),
+    empty fields are NULL; files that spell NULL another way (such as ``\\N``)
+    keep empty strings as empty strings.
+
     With a schema, each file's header must name the schema's columns in order
     (``enforceSchema=False``), so batches whose headers differ are rejected
     instead of having their columns silently swapped. A missing path fails.
@@ -38,6 +43,7 @@ def read_csv(
         .option("sep", sep)
         .option("quote", quote)
         .option("escape", escape)
+        .option("nullValue", null_value)
         .option("mode", "FAILFAST")
     )
     if schema is not None:
@@ -115,7 +121,14 @@ def convert_csv_to_parquet(
 
 
 def convert_inferred(
-    spark: SparkSession, source: str, dest: str, *, sep: str = ",", quote: str = '"', escape: str = "\\"
+    spark: SparkSession,
+    source: str,
+    dest: str,
+    *,
+    sep: str = ",",
+    quote: str = '"',
+    escape: str = "\\",
+    null_value: str = "",
 ) -> DataFrame:
     """Convert delimited text to Snappy Parquet, inferring each column's type from all of its values.
 
@@ -127,6 +140,7 @@ def convert_inferred(
         .option("sep", sep)
         .option("quote", quote)
         .option("escape", escape)
+        .option("nullValue", null_value)
         .option("inferSchema", True)
         .option("samplingRatio", 1.0)
         .option("mode", "FAILFAST")
