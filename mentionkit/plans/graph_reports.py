@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from mentionkit.operators.graph import bipartite_components, bipartite_pagerank
 from mentionkit.plans.mentions import journal_edges
+from mentionkit.storage import ensure_checkpoint_dir
 
 _KIND = {"left": "drug", "right": "journal"}
 
 
 def _bipartite(drug_terms: DataFrame, pubmed_raw: DataFrame, trial_raw: DataFrame):
-    """(links, drug nodes): distinct code-journal links with a journal, and every code with a journal edge."""
-    edges = journal_edges(drug_terms, pubmed_raw, trial_raw)
+    """(links, drug nodes): distinct code-journal links with a journal, and every code with a journal edge.
+
+    The edge set is checkpointed once, so the mention matching runs once for both.
+    """
+    ensure_checkpoint_dir(drug_terms.sparkSession)
+    edges = journal_edges(drug_terms, pubmed_raw, trial_raw).checkpoint(eager=True)
     links = edges.where(F.col("journal").isNotNull()).select(
         F.col("drug_atccode").alias("left"), F.col("journal").alias("right")
     ).distinct()

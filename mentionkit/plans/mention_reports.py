@@ -59,20 +59,37 @@ def journal_top_drugs(
 def _numbered_documents(pubmed_raw: DataFrame, trial_raw: DataFrame) -> DataFrame:
     """Document lines with a line id; repeated lines stay separate documents.
 
-    The id comes from the scan's partition and row position, which a re-run of a
-    lost task reproduces because file scans are deterministic.
+    The id is only ever compared within one branch of a plan (never joined
+    against a second computation of itself), so it needs to be unique, not
+    reproducible.
     """
     return document_lines(pubmed_raw, trial_raw).withColumn("line_id", F.monotonically_increasing_id())
 
 
 def drug_cooccurrence(drug_terms: DataFrame, pubmed_raw: DataFrame, trial_raw: DataFrame) -> DataFrame:
-    """Pairs of codes mentioned in the same document line, with the number of such lines."""
+    """Pairs of codes mentioned in the same document line, with the number of such lines.
+
+    Codes are gathered per line (at most one entry per dictionary code) and
+    paired within that small sorted array, so the matching runs once and no
+    join is needed.
+    """
     docs = _numbered_documents(pubmed_raw, trial_raw).select("line_id", "title")
-    codes = mentions(drug_terms, docs).select("line_id", "drug_atccode").distinct()
-    a = codes.select("line_id", F.col("drug_atccode").alias("code_a"))
-    b = codes.select("line_id", F.col("drug_atccode").alias("code_b"))
-    pairs = a.join(b, "line_id").where(F.col("code_a") < F.col("code_b"))
-    return pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("documents"))
+    per_line = mentions(drug_terms, docs).groupBy("line_id").agg(
+        F.array_sort(F.collect_set("drug_atccode")).alias("codes")
+    )
+    pairs = per_line.where(F.size("codes") >= 2).select(
+        F.explode(
+            F.flatten(
+                F.transform(
+                    "codes",
+                    lambda a, i: F.transform(
+                        F.slice("codes", i + 2, F.size("codes")), lambda b: F.struct(a.alias("code_a"), b.alias("code_b"))
+                    ),
+                )
+            )
+        ).alias("pair")
+    )
+    return pairs.groupBy("pair.code_a", "pair.code_b").agg(F.count(F.lit(1)).alias("documents"))
 
 
 def unmentioned_drugs(drug_terms: DataFrame, pubmed_raw: DataFrame, trial_raw: DataFrame) -> DataFrame:
@@ -86,13 +103,21 @@ def unmentioned_drugs(drug_terms: DataFrame, pubmed_raw: DataFrame, trial_raw: D
 
 
 def documents_without_mentions(drug_terms: DataFrame, pubmed_raw: DataFrame, trial_raw: DataFrame) -> DataFrame:
-    """Per (source, batch file): lines, and lines whose title mentions no drug."""
-    docs = _numbered_documents(pubmed_raw, trial_raw)
-    matched = mentions(drug_terms, docs.select("line_id", "title")).select("line_id").distinct()
-    flagged = docs.join(matched.withColumn("matched", F.lit(True)), "line_id", "left")
-    return flagged.groupBy("source", "src_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("matched").isNull(), F.lit(1))).alias("unmatched"),
+    """Per (source, batch file): lines, and lines whose title mentions no drug.
+
+    Matched lines are counted as distinct line ids within the matching branch;
+    unmatched lines are the difference from the file's line count.
+    """
+    totals = document_lines(pubmed_raw, trial_raw).groupBy("source", "src_file").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    docs = _numbered_documents(pubmed_raw, trial_raw).select("source", "src_file", "line_id", "title")
+    matched = mentions(drug_terms, docs).groupBy("source", "src_file").agg(
+        F.countDistinct("line_id").alias("matched")
+    )
+    joined = totals.join(matched, ["source", "src_file"], "left")
+    return joined.select(
+        "source", "src_file", "lines", (F.col("lines") - F.coalesce("matched", F.lit(0))).alias("unmatched")
     )
 
 
