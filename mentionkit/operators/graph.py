@@ -21,6 +21,8 @@ from mentionkit.storage import ensure_checkpoint_dir
 CHECKPOINT_EVERY = 8
 # PageRank rounds between convergence tests (each test is a separate Spark job).
 CHECK_EVERY = 3
+# Graphs with at most this many nodes have their per-node score tables broadcast.
+BROADCAST_NODES = 2_000_000
 
 
 def _keep(df: DataFrame, iteration: int) -> DataFrame:
@@ -95,20 +97,25 @@ def bipartite_pagerank(
         return spark.createDataFrame([], "node string, side string, score double")
     teleport = (1.0 - damping) / n
 
+    # The node count is known exactly, so per-node tables are broadcast only below a proven size.
+    small = n <= BROADCAST_NODES
+
+    def ship(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     def spread(scores: DataFrame, key: str, other: str, targets: DataFrame, target_key: str) -> DataFrame:
-        inflow = (
-            arcs.join(
-                scores.select(key, F.when(F.col("degree") > 0, F.col("score") / F.col("degree")).alias("share")), key
-            )
-            .groupBy(other)
-            .agg(F.sum("share").alias("inflow"))
-        )
-        return targets.join(inflow, target_key, "left").select(
+        shares = scores.select(key, F.when(F.col("degree") > 0, F.col("score") / F.col("degree")).alias("share"))
+        inflow = arcs.join(ship(shares), key).groupBy(other).agg(F.sum("share").alias("inflow"))
+        return targets.join(ship(inflow), target_key, "left").select(
             target_key, "degree",
             (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
         )
 
-    left_scores = lefts.withColumn("score", F.lit(1.0 / n))
+    # On an undirected graph the undamped stationary distribution is proportional to degree,
+    # so mixing it with the teleport term starts the iteration close to the fixed point.
+    total_degree = 2 * arcs.count()
+    start = F.lit(teleport) + (F.lit(damping / total_degree) * F.col("degree") if total_degree else F.lit(0.0))
+    left_scores = lefts.withColumn("score", start)
     right_scores = None
     held: list[DataFrame] = []
     for iteration in range(max_iterations):

@@ -10,7 +10,7 @@ from mentionkit.sources.tables import RAW_SCHEMAS
 from mentionkit.storage import join_path
 
 
-def read_batch_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int = 4) -> DataFrame:
+def read_batch_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Stream the Parquet batch files under ``landing`` with the raw schema of ``table``."""
     return (
         spark.readStream.schema(RAW_SCHEMAS[table])
@@ -39,14 +39,18 @@ class KeyedResultTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str):
         self.spark, self.path, self.keys, self.schema = spark, path, keys, schema
+        self._known: int | None = None  # version last read or written by this process
 
     def _pointer(self) -> str:
         return join_path(self.path, "_current")
 
     def current_version(self) -> int | None:
+        if self._known is not None:
+            return self._known
         if not dataset_exists(self.spark, self._pointer()):
             return None
-        return self.spark.read.parquet(self._pointer()).agg(F.max("version")).first()[0]
+        self._known = self.spark.read.parquet(self._pointer()).agg(F.max("version")).first()[0]
+        return self._known
 
     def read(self) -> DataFrame:
         version = self.current_version()
@@ -67,3 +71,4 @@ class KeyedResultTable:
         merged.write.mode("overwrite").parquet(join_path(self.path, f"version={batch_id}"))
         updates.unpersist()
         self.spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(self._pointer())
+        self._known = batch_id

@@ -10,7 +10,7 @@ from mentionkit.streaming.common import read_batch_stream, run_to_completion
 
 
 def stream_publication_edges(
-    spark: SparkSession, landing: str, drug_terms: DataFrame, out_dir: str, max_files_per_trigger: int = 4
+    spark: SparkSession, landing: str, drug_terms: DataFrame, out_dir: str, max_files_per_trigger: int = 8
 ) -> DataFrame:
     """Match each streamed publication line against the static dictionary and append the edges.
 

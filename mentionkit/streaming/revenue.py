@@ -20,7 +20,7 @@ def _daily(lines: DataFrame) -> DataFrame:
 
 
 def stream_daily_revenue(
-    spark: SparkSession, landing: str, out_dir: str, max_files_per_trigger: int = 4
+    spark: SparkSession, landing: str, out_dir: str, max_files_per_trigger: int = 8
 ) -> DataFrame:
     """Revenue and line count per sale date over all batch files, late lines included.
 
@@ -41,7 +41,7 @@ def stream_daily_revenue(
 
 
 def stream_daily_revenue_watermarked(
-    spark: SparkSession, landing: str, out_dir: str, delay: str = "31 days", max_files_per_trigger: int = 4
+    spark: SparkSession, landing: str, out_dir: str, delay: str = "31 days", max_files_per_trigger: int = 8
 ) -> DataFrame:
     """Daily revenue over the sales stream, dropping lines too far behind the newest sale date seen.
 
