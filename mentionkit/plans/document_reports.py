@@ -109,3 +109,44 @@ def late_arrival_report(shop_txn: DataFrame, pubmed_raw: DataFrame, trial_raw: D
         F.count(F.when(late, F.lit(1))).alias("late_lines"),
         F.max(F.when(late, F.datediff("file_month", "d"))).cast("int").alias("max_days_late"),
     )
+
+
+def trial_reregistrations(trial_raw: DataFrame) -> DataFrame:
+    """Trials registered again as a copy whose id is the original id followed by 'x'.
+
+    One row per (original id, copy id) pair where both ids occur: the number of
+    lines under each, their earliest parsed dates, and whether some copy line
+    has exactly the title, and the journal, of some original line. The copy
+    side is keyed by its id without the trailing 'x', so the pairing is one
+    equi-join on per-id summaries.
+    """
+    lines = trial_raw.where(F.col("id").isNotNull()).select(
+        "id", "scientific_title", "journal", trial_date("date").alias("date")
+    )
+    per_id = lines.groupBy("id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("date").alias("first_date"),
+        F.collect_set("scientific_title").alias("titles"),
+        F.collect_set("journal").alias("journals"),
+    )
+    copies = per_id.where(F.col("id").endswith("x")).select(
+        F.expr("substring(id, 1, length(id) - 1)").alias("original_id"),
+        F.col("id").alias("copy_id"),
+        F.col("lines").alias("copy_lines"),
+        F.col("first_date").alias("copy_first_date"),
+        F.col("titles").alias("copy_titles"),
+        F.col("journals").alias("copy_journals"),
+    )
+    originals = per_id.select(
+        F.col("id").alias("original_id"),
+        F.col("lines").alias("original_lines"),
+        F.col("first_date").alias("original_first_date"),
+        F.col("titles").alias("original_titles"),
+        F.col("journals").alias("original_journals"),
+    )
+    pairs = originals.join(copies, "original_id")
+    return pairs.select(
+        "original_id", "copy_id", "original_lines", "copy_lines", "original_first_date", "copy_first_date",
+        F.arrays_overlap("original_titles", "copy_titles").alias("same_title"),
+        F.arrays_overlap("original_journals", "copy_journals").alias("same_journal"),
+    )

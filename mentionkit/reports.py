@@ -226,3 +226,7 @@ def title_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return pairs.select(
         pairs["text_a"].alias("title_a"), pairs["text_b"].alias("title_b"), "similarity"
     )
+
+
+def trial_reregistrations(spark: SparkSession, root: str) -> DataFrame:
+    return docs.trial_reregistrations(t.trial_raw(spark, root))
