@@ -116,37 +116,44 @@ def trial_reregistrations(trial_raw: DataFrame) -> DataFrame:
 
     One row per (original id, copy id) pair where both ids occur: the number of
     lines under each, their earliest parsed dates, and whether some copy line
-    has exactly the title, and the journal, of some original line. The copy
-    side is keyed by its id without the trailing 'x', so the pairing is one
-    equi-join on per-id summaries.
+    has exactly the title, and the journal, of some original line. Everything
+    is an aggregation or an equi-join on the original id (the copy's id without
+    its 'x'); titles and journals are compared as distinct (id, value) pairs, so
+    no id's values are ever gathered into one row.
     """
     lines = trial_raw.where(F.col("id").isNotNull()).select(
         "id", "scientific_title", "journal", trial_date("date").alias("date")
     )
-    per_id = lines.groupBy("id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.min("date").alias("first_date"),
-        F.collect_set("scientific_title").alias("titles"),
-        F.collect_set("journal").alias("journals"),
+    is_copy = F.col("id").endswith("x")
+    base_id = F.expr("substring(id, 1, length(id) - 1)")
+    per_id = lines.groupBy("id").agg(F.count(F.lit(1)).alias("lines"), F.min("date").alias("first_date"))
+    originals = per_id.select(
+        F.col("id").alias("original_id"),
+        F.col("lines").alias("original_lines"),
+        F.col("first_date").alias("original_first_date"),
     )
-    copies = per_id.where(F.col("id").endswith("x")).select(
-        F.expr("substring(id, 1, length(id) - 1)").alias("original_id"),
+    copies = per_id.where(is_copy).select(
+        base_id.alias("original_id"),
         F.col("id").alias("copy_id"),
         F.col("lines").alias("copy_lines"),
         F.col("first_date").alias("copy_first_date"),
-        F.col("titles").alias("copy_titles"),
-        F.col("journals").alias("copy_journals"),
     )
-    originals = per_id.select(
-        F.col("id").alias("original_id"),
-        F.col("lines").alias("original_lines"),
-        F.col("first_date").alias("original_first_date"),
-        F.col("titles").alias("original_titles"),
-        F.col("journals").alias("original_journals"),
+
+    def agreeing(column: str, flag: str) -> DataFrame:
+        values = lines.where(F.col(column).isNotNull()).select("id", column).distinct()
+        copy_values = values.where(is_copy).select(base_id.alias("original_id"), F.col("id").alias("copy_id"), column)
+        original_values = values.select(F.col("id").alias("original_id"), column)
+        return copy_values.join(original_values, ["original_id", column]).select(
+            "original_id", "copy_id", F.lit(True).alias(flag)
+        ).distinct()
+
+    pairs = (
+        originals.join(copies, "original_id")
+        .join(agreeing("scientific_title", "same_title"), ["original_id", "copy_id"], "left")
+        .join(agreeing("journal", "same_journal"), ["original_id", "copy_id"], "left")
     )
-    pairs = originals.join(copies, "original_id")
     return pairs.select(
         "original_id", "copy_id", "original_lines", "copy_lines", "original_first_date", "copy_first_date",
-        F.arrays_overlap("original_titles", "copy_titles").alias("same_title"),
-        F.arrays_overlap("original_journals", "copy_journals").alias("same_journal"),
+        F.coalesce("same_title", F.lit(False)).alias("same_title"),
+        F.coalesce("same_journal", F.lit(False)).alias("same_journal"),
     )
