@@ -1,12 +1,14 @@
 """Date parsing for the document feeds, the sales lines and batch file names.
 
-Each accepted format is a (shape, builder) pair. The shape, a regular
+Each accepted format is a (shape, year, builder) triple. The shape, a regular
 expression, fixes the layout and digit counts (a four-digit year, one or two
-digits for day and month). The builder rearranges the parts into ISO text and
-casts it with ``try_cast``, which rejects dates that do not exist (31/02/2020)
-and is much cheaper than a pattern-based parser. The first format whose shape
-matches and which gives a real date with a year of at least 1 wins; anything
-else is NULL, so dirty values never abort a scan.
+digits for day and month); with a four-digit year, "year of at least 1" means
+the year text is not 0000, which is checked on the text. The builder
+rearranges the parts into ISO text and casts it with ``try_cast``, which
+rejects dates that do not exist (31/02/2020) and is much cheaper than a
+pattern-based parser. The first format whose shape matches and which gives a
+real date wins; anything else is NULL, so dirty values never abort a scan.
+Each value is parsed once.
 """
 
 from __future__ import annotations
@@ -54,10 +56,10 @@ def _sale(text: Column) -> Column:
     return _iso(F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
 
 
-DAY_FIRST = (r"^\d{1,2}/\d{1,2}/\d{4}$", _day_first)
-ISO = (r"^\d{4}-\d{1,2}-\d{1,2}$", _iso_text)
-DAY_MONTH_NAME = (r"^\d{1,2} [A-Za-z]+ \d{4}$", _day_month_name)
-SALE = (r"^\d{2}-\d{2}-\d{4}$", _sale)
+DAY_FIRST = (r"^\d{1,2}/\d{1,2}/\d{4}$", lambda t: _part(t, "/", 3), _day_first)
+ISO = (r"^\d{4}-\d{1,2}-\d{1,2}$", lambda t: F.substring(t, 1, 4), _iso_text)
+DAY_MONTH_NAME = (r"^\d{1,2} [A-Za-z]+ \d{4}$", lambda t: _part(t, " ", 3), _day_month_name)
+SALE = (r"^\d{2}-\d{2}-\d{4}$", lambda t: F.substring(t, 7, 4), _sale)
 
 # Publications accept day-first and ISO dates; trials also accept full English month names.
 PUBLICATION_FORMATS = (DAY_FIRST, ISO)
@@ -67,9 +69,10 @@ TRIAL_FORMATS = (DAY_FIRST, ISO, DAY_MONTH_NAME)
 def parse_date(c, formats, *, squeeze: bool = True) -> Column:
     """Parse text with the first matching format; NULL when none gives a real date."""
     text = squeeze_space(c) if squeeze else _col(c)
-    candidates = [F.when(text.rlike(shape), build(text)) for shape, build in formats]
-    parsed = candidates[0] if len(candidates) == 1 else F.coalesce(*candidates)
-    return F.when(F.year(parsed) >= 1, parsed)
+    candidates = [
+        F.when(text.rlike(shape) & (year(text) != "0000"), build(text)) for shape, year, build in formats
+    ]
+    return candidates[0] if len(candidates) == 1 else F.coalesce(*candidates)
 
 
 def publication_date(c) -> Column:

@@ -32,10 +32,25 @@ def sales_lines(shop_txn: DataFrame) -> DataFrame:
     return shop_txn.withColumn("sale_date", parsed).withColumn("amount", line_amount())
 
 
+def amounts_by_day(shop_txn: DataFrame) -> DataFrame:
+    """(date, revenue, lines): amounts summed per sale date, NULL dates forming one group.
+
+    Lines are first summed per raw date text, a cheap string key that map-side
+    partial aggregation collapses to a few hundred rows per task, and only then
+    is each distinct text parsed, so date parsing costs per distinct date
+    instead of per line. A date whose lines have no amount sums to NULL.
+    """
+    typed = dict(shop_txn.dtypes).get("date") == "date"
+    per_text = shop_txn.groupBy("date").agg(
+        F.sum(line_amount()).alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+    parsed = F.col("date") if typed else sale_date("date")
+    return per_text.groupBy(parsed.alias("date")).agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
+
+
 def revenue_by_date(shop_txn: DataFrame) -> DataFrame:
     """Revenue per sale date over all lines, NULL dates forming one group."""
-    lines = sales_lines(shop_txn)
-    return lines.groupBy(F.col("sale_date").alias("date")).agg(F.sum("amount").alias("revenue"))
+    return amounts_by_day(shop_txn).select("date", "revenue")
 
 
 def daily_revenue(shop_txn: DataFrame, start=DEFAULT_START) -> DataFrame:
@@ -46,10 +61,12 @@ def daily_revenue(shop_txn: DataFrame, start=DEFAULT_START) -> DataFrame:
     """
     first = to_date(start)
     last = one_year_after(first)
-    lines = sales_lines(shop_txn).where(F.col("sale_date").between(F.lit(first), F.lit(last)))
-    daily = lines.groupBy(F.col("sale_date").alias("date")).agg(F.sum("amount").alias("chiffre_affaires"))
+    daily = amounts_by_day(shop_txn).where(F.col("date").between(F.lit(first), F.lit(last)))
+    daily = daily.select("date", F.col("revenue").alias("chiffre_affaires"))
     calendar = date_spine(shop_txn.sparkSession, first, last)
-    return calendar.join(F.broadcast(daily), "date", "left").orderBy("date")
+    # One year is at most 366 rows: a single sorted partition returns them in date order
+    # without the sampling pass a range-partitioned sort needs.
+    return calendar.join(F.broadcast(daily), "date", "left").coalesce(1).sortWithinPartitions("date")
 
 
 def _catalogue_rows(nomenclature: DataFrame, types=None) -> DataFrame:

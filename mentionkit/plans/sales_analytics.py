@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mentionkit.functions.dates import month_start
 from mentionkit.operators.broadcast import bounded_broadcast
 from mentionkit.operators.calendar import date_spine
-from mentionkit.plans.sales import daily_revenue, sales_lines
+from mentionkit.plans.sales import amounts_by_day, daily_revenue, sales_lines
 
 TXN_COLUMNS = ("order_id", "date", "prod_price", "prod_qty", "client_id", "prod_id", "src_file")
 SERIES_START = dt.date(2019, 1, 1)
@@ -23,8 +23,7 @@ def _priced(lines: DataFrame) -> DataFrame:
 
 def _day_revenue(shop_txn: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Dense day revenue from ``first`` to ``last``: 0 on days without a priced line."""
-    lines = _priced(sales_lines(shop_txn)).where(F.col("sale_date").between(F.lit(first), F.lit(last)))
-    daily = lines.groupBy(F.col("sale_date").alias("date")).agg(F.sum("amount").alias("revenue"))
+    daily = amounts_by_day(shop_txn).where(F.col("date").between(F.lit(first), F.lit(last))).select("date", "revenue")
     calendar = date_spine(shop_txn.sparkSession, first, last)
     joined = calendar.join(F.broadcast(daily), "date", "left")
     return joined.select("date", F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"))

@@ -14,10 +14,10 @@ from mentionkit.functions.dates import sale_date, strict_sale_date
 from mentionkit.operators.reconcile import reconcile
 from mentionkit.plans.sales import (
     DEFAULT_START,
+    amounts_by_day,
     REPORT_CATEGORIES,
     client_category_counts,
     daily_revenue,
-    sales_lines,
 )
 from mentionkit.sources import tables
 from mentionkit.sources.files import read_delimited_fields, replace_dataset, write_delimited
@@ -70,7 +70,8 @@ def catalog_load(spark: SparkSession, root: str, out_dir: str | None = None) ->
 def daily_revenue_table(spark: SparkSession, root: str, out_dir: str | None = None, start=DEFAULT_START) -> DataFrame:
     """Replace the daily revenue table and return it in date order."""
     path = join_path(_out(spark, out_dir, "daily-revenue"), "affaire")
-    return replace_dataset(daily_revenue(tables.shop_txn(spark, root), start), path).orderBy("date")
+    report = replace_dataset(daily_revenue(tables.shop_txn(spark, root), start), path)
+    return report.coalesce(1).sortWithinPartitions("date")
 
 
 def client_category_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -107,10 +108,8 @@ def client_category_export(spark: SparkSession, root: str, out_dir: str | None =
 
 def expected_daily_revenue(lines: DataFrame) -> DataFrame:
     """Revenue recomputed per sale date, any year: priced lines summed, 0 when none."""
-    typed = sales_lines(lines).where(F.col("sale_date").isNotNull())
-    return typed.groupBy(F.col("sale_date").alias("date")).agg(
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("value")
-    )
+    days = amounts_by_day(lines).where(F.col("date").isNotNull())
+    return days.select("date", F.coalesce(F.col("revenue"), F.lit(0.0)).alias("value"))
 
 
 def check_daily_revenue(lines: DataFrame, report: DataFrame) -> DataFrame:
