@@ -4,13 +4,15 @@ A term matches a document when the term's full Unicode upper case is a substring
 of the document text's upper case: no word boundaries, no trimming, so
 ``ETHANOL`` matches "methanol". Comparing every document with every term costs
 documents x terms; instead each distinct term key is given an *anchor*, its first
-``gram`` characters (the whole key when shorter). Every occurrence of the key
+k characters, where k is the shortest key length of at least three characters,
+capped at ``gram`` (shorter keys are their own anchors, so in the usual case all
+anchors have one length). Every occurrence of the key
 contains its anchor, so a document can only match keys whose anchor is one of
 its own substrings of that length. Each document emits one row per start
 position and anchor length present (a plain ``explode`` and ``substring``, so
 the whole step is code-generated), an equi-join on the anchor finds the
-candidates, only the anchor's first occurrence in the text is kept (so each
-document meets each key once), and ``contains`` confirms the match. The result
+candidates, and ``instr`` keeps the one candidate at the key's first
+occurrence, which both confirms the match and yields each pair once. The result
 is exact, and the work per document grows with its length instead of with the
 dictionary.
 
@@ -32,6 +34,8 @@ from pyspark.sql.types import StructType
 
 DEFAULT_GRAM = 4
 DEFAULT_BROADCAST_KEYS = 500_000
+# Keys at least this long share one anchor length; shorter keys are anchored on themselves.
+MIN_ANCHOR = 3
 
 _KEY = "__term_key"
 _ANCHOR = "__term_anchor"
@@ -71,13 +75,26 @@ def containment_join(
     NULL texts and NULL terms match nothing. Column names must not collide.
     """
     term_rows = terms.withColumn(_KEY, F.upper(F.col(term_col))).where(F.col(_KEY).isNotNull())
-    keys = term_rows.select(_KEY).distinct().withColumn(_ANCHOR, F.substring(F.col(_KEY), 1, gram))
-
-    # One small aggregate over the dictionary: how many keys, and which anchor lengths occur.
-    stats = keys.agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.length(_ANCHOR)).alias("lengths")).first()
-    n_keys, lengths = stats["n"], sorted(stats["lengths"] or [])
+    keys = term_rows.select(_KEY).distinct()
+
+    # One small aggregate over the dictionary: the number of keys, the shortest key length of at
+    # least MIN_ANCHOR characters, and the lengths of any shorter keys.
+    key_len = F.length(_KEY)
+    stats = keys.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(key_len >= MIN_ANCHOR, key_len)).alias("shortest"),
+        F.collect_set(F.when(key_len < MIN_ANCHOR, key_len)).alias("short_lengths"),
+    ).first()
+    n_keys = stats["n"]
     if n_keys == 0:
         return docs.sparkSession.createDataFrame([], StructType(docs.schema.fields + terms.schema.fields))
+    # Anchors of one length keep the candidate rows at one per text position; only keys
+    # shorter than MIN_ANCHOR characters add their own (short) lengths.
+    anchor_len = min(gram, stats["shortest"]) if stats["shortest"] is not None else None
+    lengths = sorted(set(stats["short_lengths"] or []) | ({anchor_len} if anchor_len else set()))
+    keys = keys.withColumn(
+        _ANCHOR, F.substring(F.col(_KEY), 1, anchor_len) if anchor_len else F.col(_KEY)
+    )
 
     # Every (start position, anchor length) of each text, as plain generated rows: explode and
     # substring stay inside whole-stage code generation. The empty key is anchored at position 1.
