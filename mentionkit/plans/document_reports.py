@@ -157,3 +157,25 @@ def trial_reregistrations(trial_raw: DataFrame) -> DataFrame:
         F.coalesce("same_title", F.lit(False)).alias("same_title"),
         F.coalesce("same_journal", F.lit(False)).alias("same_journal"),
     )
+
+
+def publication_redeliveries(pubmed_raw: DataFrame) -> DataFrame:
+    """Publication ids delivered in two or more batch files with two or more distinct titles.
+
+    Ids are read as in the load (invalid ids are left out). Lines are first
+    reduced to distinct (id, file, title) versions, so exact repeats add
+    nothing; each id then lists its versions sorted by file, then title (NULL
+    first). Columns: id, files (distinct batch files), titles (distinct non-NULL
+    titles), versions.
+    """
+    versions = (
+        pubmed_raw.select(int32_id("id").alias("id"), "src_file", "title")
+        .where(F.col("id").isNotNull())
+        .distinct()
+    )
+    grouped = versions.groupBy("id").agg(
+        F.countDistinct("src_file").alias("files"),
+        F.countDistinct("title").alias("titles"),
+        F.sort_array(F.collect_list(F.struct("src_file", "title"))).alias("versions"),
+    )
+    return grouped.where((F.col("files") >= 2) & (F.col("titles") >= 2))

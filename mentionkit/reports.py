@@ -230,3 +230,7 @@ def title_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def trial_reregistrations(spark: SparkSession, root: str) -> DataFrame:
     return docs.trial_reregistrations(t.trial_raw(spark, root))
+
+
+def publication_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    return docs.publication_redeliveries(t.pubmed_raw(spark, root))
