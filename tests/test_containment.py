@@ -7,7 +7,7 @@ from mentionkit.operators.containment import containment_join
 TITLES = [
     "Methanol poisoning",
     "ethanol and ETHANOL again",
-    "Straße survey",
+    "Straße study",
     "ﬁbrin glue",
     "oral care in ACE trials",
     "  ",
