@@ -1,8 +1,8 @@
 """Batch-at-a-time loads that survive stops: each batch is committed once.
 
 Batches are the values of the feed's ``src_file`` column, taken in ascending
-name order. The feed is first laid out by batch in one pass (a landing area),
-so each step reads only its own batch. A batch is written to its own folder
+name order. Batches not seen before are first laid out by batch in one pass (a
+landing area), so each step reads only its own batch. A batch is written to its own folder
 with overwrite, then recorded in a commit log; a stop between the two leaves the
 batch unrecorded, and the next run simply rewrites that folder. Readers only
 see batches the log lists, so no batch is ever lost, half-visible or doubled.
@@ -51,10 +51,20 @@ class BatchLog:
 
 
 def land_batches(feed: DataFrame, path: str, batch_col: str = "src_file") -> DataFrame:
-    """Lay a feed out by batch in one pass; returns the landing area (partition column ``batch``)."""
-    if not dataset_exists(feed.sparkSession, path):
-        feed.withColumn(BATCH, F.col(batch_col)).write.partitionBy(BATCH).parquet(path)
-    return feed.sparkSession.read.parquet(path)
+    """Lay the feed's not-yet-landed batches out by batch, in one pass; return the landing area.
+
+    The landing area (partition column ``batch``) only ever gains whole batches:
+    a later run over a grown feed lands just the new batch files, and a run that
+    stopped before its landing write committed simply lands them again.
+    """
+    spark = feed.sparkSession
+    landed = set(batch_names(spark.read.parquet(path))) if dataset_exists(spark, path) else set()
+    names = {r[0] for r in feed.select(batch_col).distinct().collect()}
+    missing = sorted(n for n in names if n not in landed)
+    if missing:
+        new = feed.where(F.col(batch_col).isin(missing)) if landed else feed
+        new.withColumn(BATCH, F.col(batch_col)).write.mode("append").partitionBy(BATCH).parquet(path)
+    return spark.read.parquet(path)
 
 
 def batch_names(landing: DataFrame) -> list[str]:

@@ -88,3 +88,12 @@ def test_quality_splits_cover_every_line_once(spark, scratch):
     clean = spark.read.parquet(scratch + "/q1/shop_txn/status=clean").count()
     quarantined = spark.read.parquet(scratch + "/q1/shop_txn/status=quarantine").count()
     assert (clean, quarantined) == (6, 1)
+
+
+def test_incremental_load_picks_up_new_batches(spark, scratch):
+    folder = write_tables(spark, scratch + "/t")
+    lines = t.shop_txn(spark, folder)
+    table = scratch + "/table"
+    early = lines.where(F.col("src_file") < "txn_2019_12.csv")
+    assert incremental.incremental_transaction_load(spark, early, table).count() == 5
+    assert incremental.incremental_transaction_load(spark, lines, table).count() == 7
