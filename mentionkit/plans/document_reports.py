@@ -54,7 +54,7 @@ def daily_publication_counts(
         F.count(F.when(F.col("source") == CLINICAL_TRIAL, F.lit(1))).alias("trials"),
     )
     calendar = date_spine(pubmed_raw.sparkSession, first, last)
-    joined = calendar.join(F.broadcast(per_day), "date", "left")
+    joined = calendar.join(F.broadcast(per_day), "date", "left")  # at most one row per calendar day
     return joined.select(
         "date",
         F.coalesce("publications", F.lit(0)).cast("bigint").alias("publications"),

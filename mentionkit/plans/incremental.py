@@ -109,6 +109,7 @@ def committed_transactions(spark: SparkSession, table_dir: str) -> DataFrame:
     if not dataset_exists(spark, data):
         return spark.createDataFrame([], "date date, order_id bigint, client_id bigint, prod_id bigint, "
                                          "prod_price double, prod_qty double")
+    # The log has one row per batch file.
     table = spark.read.parquet(data).join(F.broadcast(log), BATCH, "left_semi")
     return table.select("date", "order_id", "client_id", "prod_id", "prod_price", "prod_qty")
 

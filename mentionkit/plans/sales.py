@@ -61,6 +61,7 @@ def daily_revenue(shop_txn: DataFrame, start=DEFAULT_START) -> DataFrame:
     """
     first = to_date(start)
     last = one_year_after(first)
+    # Filtered to one year, the daily table has at most 366 rows: safe to broadcast.
     daily = amounts_by_day(shop_txn).where(F.col("date").between(F.lit(first), F.lit(last)))
     daily = daily.select("date", F.col("revenue").alias("chiffre_affaires"))
     calendar = date_spine(shop_txn.sparkSession, first, last)

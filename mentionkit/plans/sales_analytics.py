@@ -23,6 +23,7 @@ def _priced(lines: DataFrame) -> DataFrame:
 
 def _day_revenue(shop_txn: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Dense day revenue from ``first`` to ``last``: 0 on days without a priced line."""
+    # One row per day of the range at most, so the broadcast side is bounded by the calendar.
     daily = amounts_by_day(shop_txn).where(F.col("date").between(F.lit(first), F.lit(last))).select("date", "revenue")
     calendar = date_spine(shop_txn.sparkSession, first, last)
     joined = calendar.join(F.broadcast(daily), "date", "left")
@@ -173,7 +174,7 @@ def revenue_year_over_year(shop_txn: DataFrame, base_year: int = 2019, year: int
         F.sum(F.when(F.year("sale_date") == year, F.col("amount"))).alias("revenue_2020"),
     )
     months = shop_txn.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
-    joined = months.join(F.broadcast(by_month), "month", "left")
+    joined = months.join(F.broadcast(by_month), "month", "left")  # at most 12 rows
     growth = F.when(
         F.col("revenue_2019") != 0, (F.col("revenue_2020") - F.col("revenue_2019")) / F.col("revenue_2019")
     )
@@ -288,11 +289,13 @@ def daily_revenue_forecast(shop_txn: DataFrame, horizon: int = 28, history_weeks
     windows as a trend per week elapsed. Columns: date, weekday, forecast,
     basis_days (history days used).
     """
-    lines = _priced(sales_lines(shop_txn)).where(F.col("sale_date").isNotNull())
-    daily = lines.groupBy(F.col("sale_date").alias("date")).agg(F.sum("amount").alias("revenue"))
-    last = F.lit(sales_lines(shop_txn).agg(F.max("sale_date")).first()[0])
+    days = amounts_by_day(shop_txn).where(F.col("date").isNotNull())
+    last_date = days.agg(F.max("date")).first()[0]
+    last = F.lit(last_date)
     window_days = 7 * history_weeks
     spark = shop_txn.sparkSession
+    # Only the two history windows are kept, so the broadcast side has at most 2 * window_days rows.
+    daily = days.where(F.col("date") > F.date_sub(last, 2 * window_days)).select("date", "revenue")
     offsets = spark.range(0, 2 * window_days).select(F.col("id").cast("int").alias("back"))
     history = (
         offsets.select(F.date_sub(last, F.col("back")).alias("date"), "back")
@@ -311,6 +314,6 @@ def daily_revenue_forecast(shop_txn: DataFrame, horizon: int = 28, history_weeks
     )
     trend = (F.col("recent") - F.col("previous")) / F.lit(float(history_weeks))
     forecast = F.greatest(F.lit(0.0), F.col("recent") + trend * (F.col("ahead") / 7.0))
-    return future.join(F.broadcast(by_weekday), "weekday").select(
+    return future.join(F.broadcast(by_weekday), "weekday").select(  # 7 rows
         "date", "weekday", forecast.alias("forecast"), "basis_days"
     )
