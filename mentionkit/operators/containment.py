@@ -53,10 +53,12 @@ def _spread(docs: DataFrame) -> DataFrame:
     """
     if docs.isStreaming:
         return docs
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= cores:
+    try:
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        partitions = docs.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect) leave the layout to Spark
         return docs
-    return docs.repartition(cores)
+    return docs if partitions >= cores else docs.repartition(cores)
 
 
 def containment_join(
