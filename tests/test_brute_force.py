@@ -66,3 +66,23 @@ def test_registered_views_answer_sql(spark, folder):
     n = spark.sql("SELECT count(*) AS n FROM transaction WHERE date IS NOT NULL").first().n
     assert n == spark.read.parquet(os.path.join(folder, "shop_txn.parquet")).where("date IS NOT NULL").count()
     assert spark.sql("SELECT count(*) FROM pubmed WHERE id IS NULL").first()[0] == 0
+
+
+def test_pagerank_matches_dense_fixed_point(spark, folder):
+    import numpy as np
+
+    edges = reports.drug_journal_mentions(spark, folder).collect()
+    links = {(e.drug_atccode, e.journal) for e in edges if e.journal is not None}
+    nodes = sorted({("drug", e.drug_atccode) for e in edges} | {("journal", j) for _, j in links})
+    idx = {n: i for i, n in enumerate(nodes)}
+    a = np.zeros((len(nodes), len(nodes)))
+    for code, journal in links:
+        a[idx[("drug", code)], idx[("journal", journal)]] = a[idx[("journal", journal)], idx[("drug", code)]] = 1
+    deg = a.sum(1)
+    s = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(3000):
+        s = 0.15 / len(nodes) + 0.85 * a @ np.where(deg > 0, s / np.maximum(deg, 1), 0)
+    got = {(r.kind, r.node): r.score for r in reports.drug_journal_pagerank(spark, folder).collect()}
+    assert set(got) == set(nodes)
+    for n in nodes:
+        assert abs(got[n] - s[idx[n]]) <= 1e-3 * s[idx[n]]
