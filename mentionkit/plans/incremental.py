@@ -46,8 +46,11 @@ class BatchLog:
         return 0 if last is None else last + 1
 
     def record(self, batches: list[str], step: int) -> None:
-        rows = [(b, step) for b in batches]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        """Append one entry per batch; the entry is built from literals, with no Python rows to ship."""
+        entry = self.spark.range(1).select(
+            F.explode(F.array(*[F.lit(b) for b in batches])).alias(BATCH), F.lit(step).cast("long").alias("step")
+        )
+        entry.coalesce(1).write.mode("append").parquet(self.path)
 
 
 def land_batches(feed: DataFrame, path: str, batch_col: str = "src_file") -> DataFrame:

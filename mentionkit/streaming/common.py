@@ -70,5 +70,6 @@ class KeyedResultTable:
             merged = kept.unionByName(merged)
         merged.write.mode("overwrite").parquet(join_path(self.path, f"version={batch_id}"))
         updates.unpersist()
-        self.spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(self._pointer())
+        pointer = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("version"))
+        pointer.write.mode("append").parquet(self._pointer())
         self._known = batch_id
