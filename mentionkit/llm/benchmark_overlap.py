@@ -119,10 +119,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     shorter; ``start`` counts words from 0. ``benchmark`` has item_id and text. Null texts have no
     words, items without words match nothing, and a null item_id is given as an empty string.
     """
-    return _all_matches(docs, benchmark, window, ["doc_id"])
+    found = _all_matches(docs, benchmark, window, ["doc_id"])
+    return found.select("doc_id", F.col("__n_words").alias("n_words"), F.col("__matches").alias("matches"))
 
 
 def _all_matches(docs: DataFrame, benchmark: DataFrame, window: int, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns with ``__n_words`` and ``__matches``; the names leave room for any of ``docs``."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, -(-size // PASS_BYTES))
@@ -132,11 +134,11 @@ def _all_matches(docs: DataFrame, benchmark: DataFrame, window: int, keep: list[
         suffixes = BenchmarkSuffixes.compile([(row.item, row.text.encode()) for row in part.collect()], window)
         last = i == passes - 1
         columns = [*keep, "__matches"] if last else [*keep, "__text", "__matches"]
-        found = map_texts(found, _search(suffixes), f"n_words long, matches {MATCH}", texts=["__text"], keep=columns)
-        found = found.withColumn("__matches", F.concat("__matches", "matches")).drop("matches")
+        found = map_texts(found, _search(suffixes), f"__n_words long, __found {MATCH}", texts=["__text"], keep=columns)
+        found = found.withColumn("__matches", F.concat("__matches", "__found")).drop("__found")
         if not last:
-            found = stored(found.drop("n_words"), "matches")
-    return found.withColumnRenamed("__matches", "matches")
+            found = stored(found.drop("__n_words"), "matches")
+    return found
 
 
 def _search(suffixes: BenchmarkSuffixes) -> Callable:
@@ -175,4 +177,4 @@ def overlap_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 def without_benchmark_texts(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` that share no match with ``benchmark``, with all their columns."""
-    return _all_matches(docs, benchmark, window, docs.columns).where(F.size("matches") == 0).select(docs.columns)
+    return _all_matches(docs, benchmark, window, docs.columns).where(F.size("__matches") == 0).select(docs.columns)

@@ -63,6 +63,8 @@ class LanguageFilters:
 
     def decide(self, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
         """The language of each text, and the share of its trigrams that the language knows."""
+        if not self.names:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         grams, owner = trigrams(texts)
         slots = self.slots(grams)
         known = np.empty((len(texts), len(self.slabs) * 8))
@@ -88,7 +90,8 @@ def learn_languages(
 
     Of each language about ``texts_each`` whole texts are read, chosen by a hash of doc_id. A filter
     holds the trigrams that make up at least ``least_share`` of those texts' letters, so at most
-    ``1 / least_share`` trigrams per language reach the caller. ``slots`` is a power of two.
+    ``1 / least_share`` trigrams per language reach the caller. ``slots`` is a power of two. Without
+    labelled text there are no filters, and every text is ``und``.
     """
     schema = "lang string, gram long, n long"
 
@@ -109,8 +112,6 @@ def learn_languages(
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= F.col("total") * least_share).toPandas()
     names = sorted(frequent["lang"].unique())
-    if not names:
-        raise ValueError("there is no labelled text to learn languages from")
     filters = LanguageFilters(names, np.zeros((-(-len(names) // 8), slots), dtype=np.uint8), np.ones(len(names)))
     for i, name in enumerate(names):
         own = frequent[frequent["lang"] == name]

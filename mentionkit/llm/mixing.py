@@ -60,14 +60,16 @@ def domain_posteriors(
     """
     labelled = labelled.where(F.col(domain).isNotNull())
     domains = sorted(row[0] for row in labelled.select(domain).distinct().collect())
+    if not domains:
+        sizes = docs.select("doc_id", F.size(F.filter(words_of(F.col("text")), lambda word: word != "")).alias("tokens"))
+        return [], sizes.groupBy("doc_id").agg(F.sum("tokens").alias("tokens"))
     evidence = word_evidence(labelled, domain, domains, texts_each, vocabulary)
     words = docs.select("doc_id", F.explode(words_of(F.col("text"))).alias("word"))
     sums = [F.coalesce(F.sum(f"e{i}"), F.lit(0.0)).alias(f"s{i}") for i in range(len(domains))]
-    known = F.count("e0") if domains else F.lit(0)
     summed = (
         words.join(F.broadcast(evidence), "word", "left")
         .groupBy("doc_id")
-        .agg(F.count(F.when(F.col("word") != "", 1)).alias("tokens"), known.alias("known"), *sums)
+        .agg(F.count(F.when(F.col("word") != "", 1)).alias("tokens"), F.count("e0").alias("known"), *sums)
     )
     weight = F.least(F.lit(1.0), EVIDENCE / F.greatest("known", F.lit(1)))
     scores = [F.col(f"s{i}") * weight for i in range(len(domains))]

@@ -69,7 +69,7 @@ def propagate_labels(linked: DataFrame, shards: int, capacity: float, rounds: in
     return state
 
 
-def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 6) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 12) -> DataFrame:
     """Per row of ``docs``: doc_id, size, text_crc32, law, shard (from 0) and slot (from 0, without gaps).
 
     The law is ``rows``: the shards' row counts differ by one at most. size is the text's UTF-8 bytes

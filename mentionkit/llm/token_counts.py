@@ -143,6 +143,8 @@ class TokenCounter:
 
     def count(self, texts: list[bytes]) -> np.ndarray:
         """Tokens of each text."""
+        if not texts:
+            return np.zeros(0, dtype=np.int64)
         totals = np.zeros(len(texts), dtype=np.int64)
         segments, owners = [], []
         for i, raw in enumerate(texts):
