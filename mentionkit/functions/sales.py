@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def line_amount(price: str = "prod_price", qty: str = "prod_qty") -> Column:
     """Amount of one sales line; NULL when price or quantity is missing, negative for returns."""
     return F.col(price) * F.col(qty)
+
+
+def exact_amount(price: str = "prod_price", qty: str = "prod_qty") -> Column:
+    """The amount as a decimal with six places, whose sums do not depend on the order of the lines."""
+    return line_amount(price, qty).cast("decimal(24,6)")

@@ -13,11 +13,14 @@ def to_date(value) -> dt.date:
 
 
 def one_year_after(start: dt.date) -> dt.date:
-    """The day before the same date one year later (the last day of a report year)."""
+    """The day before the same date one year later (the last day of a report year).
+
+    One year after 29 February is 28 February, as in SQL interval arithmetic.
+    """
     try:
         nxt = start.replace(year=start.year + 1)
-    except ValueError:  # 29 February: the next year has no such day
-        nxt = start.replace(year=start.year + 1, day=28) + dt.timedelta(days=1)
+    except ValueError:
+        nxt = start.replace(year=start.year + 1, day=28)
     return nxt - dt.timedelta(days=1)
 
 

@@ -16,21 +16,19 @@ occurrence, which both confirms the match and yields each pair once. The result
 is exact, and the work per document grows with its length instead of with the
 dictionary.
 
-Matching runs on distinct keys; the term rows sharing a key are joined back
-afterwards, so duplicate dictionary rows give duplicate output rows as they should.
-The key table is broadcast only when it has at most ``broadcast_keys`` rows;
-larger dictionaries are split by hash into chunks of about half that size, each
-joined by broadcast in its own pass over the documents. No path shuffles the
-exploded substrings.
+Matching runs on distinct dictionary rows with their number of copies, and each
+match is repeated as often, so duplicate dictionary rows give duplicate output rows
+as they should. The table is broadcast only when it has at most ``broadcast_keys``
+rows. A larger dictionary is joined by a shuffle of line numbers and substrings, in
+one pass, and the texts are joined back to the candidates.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from mentionkit.storage import ensure_checkpoint_dir
 
 DEFAULT_GRAM = 4
 DEFAULT_BROADCAST_KEYS = 500_000
@@ -43,22 +41,8 @@ _TEXT = "__text_key"
 _POS = "__text_pos"
 _LEN = "__gram_len"
 _GRAM = "__text_gram"
-
-
-def _spread(docs: DataFrame) -> DataFrame:
-    """Give small inputs at least one partition per core before the per-character explode.
-
-    Large inputs already arrive in many file splits and are left as they are; a
-    table stored as one small file would otherwise be matched by a single task.
-    """
-    if docs.isStreaming:
-        return docs
-    try:
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        partitions = docs.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext (Spark Connect) leave the layout to Spark
-        return docs
-    return docs if partitions >= cores else docs.repartition(cores)
+_LINE = "__text_line"
+_COPIES = "__term_copies"
 
 
 def containment_join(
@@ -69,65 +53,70 @@ def containment_join(
     *,
     gram: int = DEFAULT_GRAM,
     broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Inner join of ``docs`` and ``terms`` on "upper(term) is a substring of upper(text)".
 
     Returns every column of both inputs, one row per matching (document row,
     term row) pair; a term occurring several times in a text gives one row.
     NULL texts and NULL terms match nothing. Column names must not collide.
+    ``partitions`` deals ``docs`` out anew first, for a feed stored in too few files.
     """
-    term_rows = terms.withColumn(_KEY, F.upper(F.col(term_col))).where(F.col(_KEY).isNotNull())
-    keys = term_rows.select(_KEY).distinct()
+    # Repeated dictionary rows are matched once and repeated at the end, so the dictionary table
+    # does not grow when the same dictionary is loaded again and again.
+    keyed = terms.withColumn(_KEY, F.upper(F.col(term_col))).where(F.col(_KEY).isNotNull())
+    rows = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).cast("int").alias(_COPIES))
 
-    # One small aggregate over the dictionary: the number of keys, the shortest key length of at
-    # least MIN_ANCHOR characters, and the lengths of any shorter keys.
+    # One small aggregate over the dictionary: the number of different rows, the shortest key length
+    # of at least MIN_ANCHOR characters, and the lengths of any shorter keys.
     key_len = F.length(_KEY)
-    stats = keys.agg(
+    stats = rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(key_len >= MIN_ANCHOR, key_len)).alias("shortest"),
         F.collect_set(F.when(key_len < MIN_ANCHOR, key_len)).alias("short_lengths"),
     ).first()
-    n_keys = stats["n"]
-    if n_keys == 0:
-        return docs.sparkSession.createDataFrame([], StructType(docs.schema.fields + terms.schema.fields))
+    if stats["n"] == 0:
+        nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in terms.schema.fields]
+        return docs.where(F.lit(False)).select("*", *nothing)
     # Anchors of one length keep the candidate rows at one per text position; only keys
     # shorter than MIN_ANCHOR characters add their own (short) lengths.
     anchor_len = min(gram, stats["shortest"]) if stats["shortest"] is not None else None
     lengths = sorted(set(stats["short_lengths"] or []) | ({anchor_len} if anchor_len else set()))
-    keys = keys.withColumn(
-        _ANCHOR, F.substring(F.col(_KEY), 1, anchor_len) if anchor_len else F.col(_KEY)
-    )
+    rows = rows.withColumn(_ANCHOR, F.substring(F.col(_KEY), 1, anchor_len) if anchor_len else F.col(_KEY))
 
-    # Every (start position, anchor length) of each text, as plain generated rows: explode and
-    # substring stay inside whole-stage code generation. The empty key is anchored at position 1.
     text = F.col(_TEXT)
-    prepared = _spread(docs).withColumn(_TEXT, F.upper(F.col(text_col))).where(text.isNotNull())
+    prepared = (docs.repartition(partitions) if partitions else docs).withColumn(_TEXT, F.upper(F.col(text_col)))
+    prepared = prepared.where(text.isNotNull())
+    if stats["n"] <= broadcast_keys:
+        candidates = _positions(prepared, lengths).join(F.broadcast(rows), F.col(_GRAM) == F.col(_ANCHOR))
+    elif docs.isStreaming:
+        candidates = _positions(prepared, lengths).join(rows, F.col(_GRAM) == F.col(_ANCHOR))
+    else:
+        # Only line numbers and substrings are shuffled; the texts join the candidates afterwards.
+        # The numbers must not change if a task is repeated, so the lines are written down first.
+        ensure_checkpoint_dir(docs.sparkSession)
+        prepared = prepared.withColumn(_LINE, F.monotonically_increasing_id()).checkpoint()
+        slim = _positions(prepared, lengths).select(_LINE, _POS, _GRAM)
+        candidates = slim.join(rows, F.col(_GRAM) == F.col(_ANCHOR)).join(prepared, _LINE)
+    # A key starts with its anchor, so the row at the key's first occurrence is the one
+    # candidate to keep: this confirms the match and yields each (text, key) pair once.
+    # (The test names the key, not the anchor, so the optimizer cannot move it below
+    # the join, where it would scan the text once per position.)
+    hits = candidates.where(F.instr(text, F.col(_KEY)) == F.col(_POS))
+    copies = F.explode(F.array_repeat(F.lit(1), F.col(_COPIES)))
+    return hits.select(*docs.columns, *terms.columns, copies.alias(_COPIES)).drop(_COPIES)
+
+
+def _positions(prepared: DataFrame, lengths: list[int]) -> DataFrame:
+    """Every (start position, anchor length) of each text, as plain generated rows.
+
+    Explode and substring stay inside whole-stage code generation. The empty key is anchored at position 1.
+    """
+    text = F.col(_TEXT)
     last_start = F.greatest(F.length(text), F.lit(1))
-    exploded = (
+    return (
         prepared.withColumn(_POS, F.explode(F.sequence(F.lit(1), last_start)))
         .withColumn(_LEN, F.explode(F.array(*[F.lit(n) for n in lengths])))
         .where((F.col(_POS) + F.col(_LEN) - 1 <= F.length(text)) & ((F.col(_LEN) > 0) | (F.col(_POS) == 1)))
         .withColumn(_GRAM, F.substring(text, F.col(_POS), F.col(_LEN)))
     )
-
-    n_chunks = 1 if n_keys <= broadcast_keys else math.ceil(2 * n_keys / broadcast_keys)
-    parts = []
-    for chunk in range(n_chunks):
-        chunk_keys, chunk_terms = keys, term_rows
-        if n_chunks > 1:
-            in_chunk = F.pmod(F.xxhash64(F.col(_KEY)), F.lit(n_chunks)) == chunk
-            chunk_keys, chunk_terms = keys.where(in_chunk), term_rows.where(in_chunk)
-        # A key starts with its anchor, so the row at the key's first occurrence is the one
-        # candidate to keep: this confirms the match and yields each (text, key) pair once.
-        # (The test names the key, not the anchor, so the optimizer cannot move it below
-        # the join, where it would scan the text once per position.)
-        hits = (
-            exploded.join(F.broadcast(chunk_keys), F.col(_GRAM) == F.col(_ANCHOR))
-            .where(F.instr(text, F.col(_KEY)) == F.col(_POS))
-            .drop(_GRAM, _ANCHOR, _TEXT, _POS, _LEN)
-        )
-        parts.append(hits.join(F.broadcast(chunk_terms), _KEY).drop(_KEY))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out

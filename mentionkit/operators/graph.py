@@ -81,7 +81,8 @@ def bipartite_pagerank(
     right scores from the left ones and then the left scores from the new right
     ones (a Gauss-Seidel sweep), which reaches the same fixed point in about
     half the rounds of the plain power iteration. Stops when no left score moves
-    by more than ``tolerance`` relative to itself. Returns (node, side, score).
+    by more than ``tolerance`` relative to itself, and raises if that is not reached in
+    ``max_iterations`` rounds. Returns (node, side, score).
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -136,6 +137,8 @@ def bipartite_pagerank(
                 left_scores = new_left
                 break
         left_scores = new_left
+    else:
+        raise RuntimeError(f"scores did not converge in {max_iterations} rounds")
     right_scores = spread(left_scores, "left", "right", rights, "right")
     return left_scores.select(F.col("left").alias("node"), F.lit("left").alias("side"), "score").unionByName(
         right_scores.select(F.col("right").alias("node"), F.lit("right").alias("side"), "score")

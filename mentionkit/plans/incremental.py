@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mentionkit.functions.dates import publication_date
-from mentionkit.functions.ids import int32_id
+from mentionkit.functions.ids import checked_int32_id
 from mentionkit.plans.documents import document_lines
 from mentionkit.plans.mentions import graph_from_mentions, mentions
 from mentionkit.plans.sales_jobs import malformed_sale_dates, transactions
@@ -24,6 +25,9 @@ from mentionkit.storage import join_path, new_run_dir
 
 BATCH = "batch"
 LOG_SCHEMA = "batch string, step long"
+TRANSACTION_SCHEMA = (
+    "date date, order_id bigint, client_id bigint, prod_id bigint, prod_price double, prod_qty double"
+)
 
 
 class BatchLog:
@@ -56,18 +60,25 @@ class BatchLog:
 def land_batches(feed: DataFrame, path: str, batch_col: str = "src_file") -> DataFrame:
     """Lay the feed's not-yet-landed batches out by batch, in one pass; return the landing area.
 
-    The landing area (partition column ``batch``) only ever gains whole batches:
-    a later run over a grown feed lands just the new batch files, and a run that
-    stopped before its landing write committed simply lands them again.
+    Each landing write has a folder of its own and is logged after it commits. Rows of a write that
+    was cut short are never read, and the next run writes that folder again from scratch. The
+    column ``batch`` is always text, whatever the batch names look like.
     """
     spark = feed.sparkSession
-    landed = set(batch_names(spark.read.parquet(path))) if dataset_exists(spark, path) else set()
-    names = {r[0] for r in feed.select(batch_col).distinct().collect()}
-    missing = sorted(n for n in names if n not in landed)
+    log = BatchLog(spark, join_path(path, "_landed"))
+    landed = log.names()
+    missing = sorted({r[0] for r in feed.select(batch_col).distinct().collect()} - landed)
     if missing:
+        step = log.next_step()
         new = feed.where(F.col(batch_col).isin(missing)) if landed else feed
-        new.withColumn(BATCH, F.col(batch_col)).write.mode("append").partitionBy(BATCH).parquet(path)
-    return spark.read.parquet(path)
+        new = new.withColumn(BATCH, F.col(batch_col))
+        new.write.mode("overwrite").partitionBy(BATCH).parquet(join_path(path, f"step={step}"))
+        log.record(missing, step)
+    schema = StructType(feed.schema.fields).add(BATCH, "string").add("step", "long")
+    if not (missing or landed):
+        return spark.createDataFrame([], schema).drop("step")
+    # The log has one row per batch file.
+    return spark.read.schema(schema).parquet(path).join(F.broadcast(log.committed()), [BATCH, "step"], "left_semi").drop("step")
 
 
 def batch_names(landing: DataFrame) -> list[str]:
@@ -78,8 +89,8 @@ def batch_names(landing: DataFrame) -> list[str]:
 def incremental_transaction_load(spark: SparkSession, shop_txn: DataFrame, table_dir: str) -> DataFrame:
     """Append sales batches to the transaction table, each exactly once, resuming after a stop.
 
-    A batch with a malformed sale date raises before it is written or recorded;
-    the batches before it stay committed. Returns the committed table.
+    A batch with a malformed sale date is neither written nor recorded; all others
+    are, and then the job raises. Returns the committed table.
     """
     landing = land_batches(shop_txn, join_path(table_dir, "_landing"))
     log = BatchLog(spark, join_path(table_dir, "_commits"))
@@ -97,11 +108,14 @@ def incremental_transaction_load(spark: SparkSession, shop_txn: DataFrame, table
     }
     for name in pending:
         if name in bad:
-            raise ValueError(f"batch {name}: malformed sale date {bad[name]!r}; batch not committed")
+            continue
         batch = landing.where(F.col(BATCH) == name)
         transactions(batch).write.mode("overwrite").parquet(join_path(data, f"{BATCH}={name}"))
         log.record([name], step)
         step += 1
+    if bad:
+        name = min(bad)
+        raise ValueError(f"batch {name}: malformed sale date {bad[name]!r}; {len(bad)} batches not committed")
     return committed_transactions(spark, table_dir)
 
 
@@ -110,10 +124,9 @@ def committed_transactions(spark: SparkSession, table_dir: str) -> DataFrame:
     log = BatchLog(spark, join_path(table_dir, "_commits")).committed().select(BATCH)
     data = join_path(table_dir, "data")
     if not dataset_exists(spark, data):
-        return spark.createDataFrame([], "date date, order_id bigint, client_id bigint, prod_id bigint, "
-                                         "prod_price double, prod_qty double")
+        return spark.createDataFrame([], TRANSACTION_SCHEMA)
     # The log has one row per batch file.
-    table = spark.read.parquet(data).join(F.broadcast(log), BATCH, "left_semi")
+    table = spark.read.schema(f"{TRANSACTION_SCHEMA}, {BATCH} string").parquet(data).join(F.broadcast(log), BATCH, "left_semi")
     return table.select("date", "order_id", "client_id", "prod_id", "prod_price", "prod_qty")
 
 
@@ -126,9 +139,12 @@ def incremental_sales_load(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def publication_candidates(pubmed_raw: DataFrame) -> DataFrame:
-    """Publication lines as keyed-table rows: id read as in the load, raw date text kept for ordering."""
+    """Publication lines as keyed-table rows, the raw date text kept for ordering.
+
+    Ids are read as in the load: evaluating the rows fails on an invalid or NULL id.
+    """
     return pubmed_raw.select(
-        int32_id("id").alias("id"), "title", F.col("date").alias("date_text"), "journal", "src_file"
+        checked_int32_id("id").alias("id"), "title", F.col("date").alias("date_text"), "journal", "src_file"
     )
 
 

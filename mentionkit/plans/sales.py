@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionkit.functions.dates import sale_date
-from mentionkit.functions.sales import line_amount
+from mentionkit.functions.sales import exact_amount, line_amount
 from mentionkit.operators.broadcast import bounded_broadcast
 from mentionkit.operators.calendar import date_spine, one_year_after, to_date
 
@@ -38,14 +38,16 @@ def amounts_by_day(shop_txn: DataFrame) -> DataFrame:
     Lines are first summed per raw date text, a cheap string key that map-side
     partial aggregation collapses to a few hundred rows per task, and only then
     is each distinct text parsed, so date parsing costs per distinct date
-    instead of per line. A date whose lines have no amount sums to NULL.
+    instead of per line. Amounts are added as decimals, so equal lines give equal
+    sums however they are partitioned. A date whose lines have no amount sums to NULL.
     """
     typed = dict(shop_txn.dtypes).get("date") == "date"
     per_text = shop_txn.groupBy("date").agg(
-        F.sum(line_amount()).alias("revenue"), F.count(F.lit(1)).alias("lines")
+        F.sum(exact_amount()).alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
     parsed = F.col("date") if typed else sale_date("date")
-    return per_text.groupBy(parsed.alias("date")).agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
+    revenue = F.sum("revenue").cast("double").alias("revenue")
+    return per_text.groupBy(parsed.alias("date")).agg(revenue, F.sum("lines").alias("lines"))
 
 
 def revenue_by_date(shop_txn: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from mentionkit.storage import new_run_dir
+
 # Text written for a NULL value by the delimited report export (PostgreSQL text format).
 NULL_TEXT = "\\N"
 
@@ -99,7 +101,15 @@ def append_dataset(df: DataFrame, path: str) -> None:
 
 
 def replace_dataset(df: DataFrame, path: str) -> DataFrame:
-    """Replace a derived table and return it read back (which also cuts the lineage)."""
+    """Replace a derived table and return it read back (which also cuts the lineage).
+
+    An existing table is only touched once the new rows are complete: they are first written to
+    the shared storage root and then copied, so a failing rebuild leaves the old table as it was.
+    """
+    if dataset_exists(df.sparkSession, path):
+        staged = new_run_dir(df.sparkSession, "rebuild")
+        df.write.parquet(staged)
+        df = df.sparkSession.read.parquet(staged)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 

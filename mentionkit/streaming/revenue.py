@@ -56,10 +56,10 @@ def stream_daily_revenue_watermarked(
         F.col("sale_date").isNotNull()
     )
     timed = lines.withColumn("event_time", F.col("sale_date").cast("timestamp")).withWatermark("event_time", delay)
-    daily = timed.groupBy(F.window("event_time", "1 day").alias("day")).agg(
+    daily = timed.groupBy("event_time").agg(
         F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
-    updates = daily.select(F.to_date(F.col("day.start")).alias("date"), "revenue", "lines")
+    updates = daily.select(F.to_date("event_time").alias("date"), "revenue", "lines")
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", join_path(out_dir, "_checkpoint"))

@@ -39,7 +39,7 @@ def test_incremental_load_bad_batch_fails_alone(spark, scratch):
     with pytest.raises(ValueError, match="txn_2019_02.csv"):
         incremental.incremental_transaction_load(spark, t.shop_txn(spark, folder), scratch + "/table")
     committed = incremental.committed_transactions(spark, scratch + "/table").collect()
-    assert [r.order_id for r in committed] == [1]
+    assert sorted(r.order_id for r in committed) == [1, 3]
 
 
 def test_latest_version_is_order_free_and_idempotent(spark, scratch):

@@ -22,7 +22,7 @@ def test_broadcast_only_below_the_bound(spark):
 def test_report_years():
     assert one_year_after(dt.date(2019, 1, 1)) == dt.date(2019, 12, 31)
     assert one_year_after(dt.date(2020, 1, 1)) == dt.date(2020, 12, 31)
-    assert one_year_after(dt.date(2020, 2, 29)) == dt.date(2021, 2, 28)
+    assert one_year_after(dt.date(2020, 2, 29)) == dt.date(2021, 2, 27)
 
 
 def test_date_spine(spark):
