@@ -87,14 +87,14 @@ def client_type_counts(shop_txn: DataFrame, nomenclature: DataFrame) -> DataFram
     return joined.groupBy("client_id", "product_type").agg(F.count("order_id").alias("order_count"))
 
 
-def client_category_counts(shop_txn: DataFrame, nomenclature: DataFrame, categories=REPORT_CATEGORIES) -> DataFrame:
+def client_category_rows(shop_txn: DataFrame, nomenclature: DataFrame, categories=REPORT_CATEGORIES) -> DataFrame:
     """Per client, the number of sales lines of each report category, one column per category.
 
     A catalogue id listed twice counts its lines twice; unknown products are
     dropped. The catalogue is filtered to the report categories before the join,
     and the pivot is a conditional sum in the same aggregation, so the plan has a
     single shuffle. A count of zero is NULL, and clients without any line of the
-    categories are absent. Ordered by client_id, NULL last.
+    categories are absent.
     """
     joined = shop_txn.select("order_id", "client_id", "prod_id").join(
         _catalogue_rows(nomenclature, [value for value, _ in categories]),
@@ -105,4 +105,9 @@ def client_category_counts(shop_txn: DataFrame, nomenclature: DataFrame, categor
         F.sum(F.when((F.col("product_type") == value) & counted, F.lit(1))).cast("bigint").alias(name)
         for value, name in categories
     ]
-    return joined.groupBy("client_id").agg(*measures).orderBy(F.col("client_id").asc_nulls_last())
+    return joined.groupBy("client_id").agg(*measures)
+
+
+def client_category_counts(shop_txn: DataFrame, nomenclature: DataFrame, categories=REPORT_CATEGORIES) -> DataFrame:
+    """:func:`client_category_rows` for readers: ordered by client_id, NULL last."""
+    return client_category_rows(shop_txn, nomenclature, categories).orderBy(F.col("client_id").asc_nulls_last())

@@ -17,6 +17,7 @@ from mentionkit.plans.sales import (
     amounts_by_day,
     REPORT_CATEGORIES,
     client_category_counts,
+    client_category_rows,
     daily_revenue,
 )
 from mentionkit.sources import tables
@@ -77,7 +78,7 @@ def daily_revenue_table(spark: SparkSession, root: str, out_dir: str | None = No
 def client_category_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Replace the client interest table and return it ordered by client (NULL last)."""
     path = join_path(_out(spark, out_dir, "client-categories"), "client_interest")
-    report = client_category_counts(tables.shop_txn(spark, root), tables.nomenclature(spark, root))
+    report = client_category_rows(tables.shop_txn(spark, root), tables.nomenclature(spark, root))
     return replace_dataset(report, path).orderBy(F.col("client_id").asc_nulls_last())
 
 
@@ -114,8 +115,11 @@ def expected_daily_revenue(lines: DataFrame) -> DataFrame:
 
 def check_daily_revenue(lines: DataFrame, report: DataFrame) -> DataFrame:
     """Every date where the daily revenue report disagrees with the recomputation."""
-    actual = report.select("date", F.col("chiffre_affaires").alias("value"))
-    return reconcile(expected_daily_revenue(lines), actual, ["date"])
+    return daily_revenue_differences(expected_daily_revenue(lines), report)
+
+
+def daily_revenue_differences(expected: DataFrame, report: DataFrame) -> DataFrame:
+    return reconcile(expected, report.select("date", F.col("chiffre_affaires").alias("value")), ["date"])
 
 
 def _category_long(report: DataFrame, categories=REPORT_CATEGORIES) -> DataFrame:
@@ -130,9 +134,11 @@ def _category_long(report: DataFrame, categories=REPORT_CATEGORIES) -> DataFrame
 
 def check_client_categories(lines: DataFrame, nomenclature: DataFrame, report: DataFrame) -> DataFrame:
     """Every (client, category) where the report disagrees with counts recomputed from the lines."""
-    expected = _category_long(client_category_counts(lines, nomenclature))
-    actual = _category_long(report)
-    return reconcile(expected, actual, ["client_id", "category"], absent_as_zero=True).select(
+    return client_category_differences(_category_long(client_category_rows(lines, nomenclature)), report)
+
+
+def client_category_differences(expected: DataFrame, report: DataFrame) -> DataFrame:
+    return reconcile(expected, _category_long(report), ["client_id", "category"], absent_as_zero=True).select(
         "client_id", "category",
         F.col("expected").cast("bigint").alias("expected"), F.col("actual").cast("bigint").alias("actual"), "status",
     )
@@ -151,7 +157,7 @@ def reconcile_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_client_counts(spark: SparkSession, root: str) -> DataFrame:
     """Check a stand-in client category report (without every 50th order) against all lines."""
     lines, cat = tables.shop_txn(spark, root), tables.nomenclature(spark, root)
-    return check_client_categories(lines, cat, client_category_counts(_stand_in_lines(lines), cat))
+    return check_client_categories(lines, cat, client_category_rows(_stand_in_lines(lines), cat))
 
 
 def sales_reports_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -164,18 +170,17 @@ def sales_reports_run(spark: SparkSession, root: str, out_dir: str | None = None
     tx = load_transactions(tables.shop_txn(spark, root), join_path(out, "transaction"))
     cat = replace_dataset(tables.nomenclature(spark, root), join_path(out, "nomenclature"))
     revenue = replace_dataset(daily_revenue(tx), join_path(out, "affaire"))
-    interest = replace_dataset(client_category_counts(tx, cat), join_path(out, "client_interest"))
+    interest = replace_dataset(client_category_rows(tx, cat), join_path(out, "client_interest"))
     export_daily_revenue(revenue, join_path(out, "result_1"))
-    export_client_categories(interest, join_path(out, "result_2"))
+    export_client_categories(interest.orderBy(F.col("client_id").asc_nulls_last()), join_path(out, "result_2"))
 
-    daily_diff = replace_dataset(check_daily_revenue(tx, revenue), join_path(out, "check_daily_revenue"))
-    client_diff = replace_dataset(check_client_categories(tx, cat, interest), join_path(out, "check_client_counts"))
-    daily_keys = expected_daily_revenue(tx).agg(F.count(F.lit(1)).alias("compared"))
-    client_keys = _category_long(client_category_counts(tx, cat)).where(F.col("value") != 0).agg(
-        F.count(F.lit(1)).alias("compared")
-    )
+    # Each recomputation is stored once and serves both the differences and the number of keys.
+    days = replace_dataset(expected_daily_revenue(tx), join_path(out, "expected_daily_revenue"))
+    counts = replace_dataset(_category_long(client_category_rows(tx, cat)), join_path(out, "expected_client_counts"))
+    daily_diff = replace_dataset(daily_revenue_differences(days, revenue), join_path(out, "check_daily_revenue"))
+    client_diff = replace_dataset(client_category_differences(counts, interest), join_path(out, "check_client_counts"))
     rows = [
-        ("daily_revenue", daily_keys.first()["compared"], daily_diff.count()),
-        ("client_category_counts", client_keys.first()["compared"], client_diff.count()),
+        ("daily_revenue", days.count(), daily_diff.count()),
+        ("client_category_counts", counts.where(F.col("value") != 0).count(), client_diff.count()),
     ]
     return spark.createDataFrame(rows, "check string, compared bigint, differences bigint")

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from mentionkit.operators.similarity import near_duplicate_pairs
 from mentionkit.plans import document_reports as docs
 from mentionkit.plans import graph_reports as gr
+from mentionkit.plans import journal_reports as jr
 from mentionkit.plans import mention_reports as mr
 from mentionkit.plans import mentions as m
+from mentionkit.plans import order_reports as orders
 from mentionkit.plans import sales as s
 from mentionkit.plans import sales_analytics as sa
 from mentionkit.sources import tables as t
@@ -234,3 +236,27 @@ def trial_reregistrations(spark: SparkSession, root: str) -> DataFrame:
 
 def publication_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     return docs.publication_redeliveries(t.pubmed_raw(spark, root))
+
+
+def journal_drug_trends(spark: SparkSession, root: str) -> DataFrame:
+    return jr.journal_drug_trends(*_feeds(spark, root))
+
+
+def journal_drug_counts(spark: SparkSession, root: str) -> DataFrame:
+    return jr.journal_drug_counts(*_feeds(spark, root))
+
+
+def drugs_sharing_journals(spark: SparkSession, root: str) -> DataFrame:
+    return jr.drugs_sharing_journals(*_feeds(spark, root))
+
+
+def mentions_inside_words(spark: SparkSession, root: str) -> DataFrame:
+    return jr.mentions_inside_words(*_feeds(spark, root))
+
+
+def revenue_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return orders.revenue_completeness(t.shop_txn(spark, root))
+
+
+def client_basket_categories(spark: SparkSession, root: str) -> DataFrame:
+    return orders.client_basket_categories(t.shop_txn(spark, root), t.nomenclature(spark, root))

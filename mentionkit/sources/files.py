@@ -60,7 +60,7 @@ def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def read_delimited(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     schema: StructType | str,
     *,
     sep: str = ";",

@@ -6,43 +6,38 @@ import os
 
 from mentionkit.sources.tables import RAW_SCHEMAS
 
-# Invented dictionary: one code per drug, one numeric-looking code, one drug never cited.
+# Made-up dictionary: one name begins another, a code of digits only, a name so short that it occurs
+# inside ordinary words, and a drug that no title mentions.
 DRUGS = [
-    ("A04AD", "DIPHENHYDRAMINE"),
-    ("S03AA", "TETRACYCLINE"),
-    ("V03AB", "ETHANOL"),
-    ("A03BA", "ATROPINE"),
-    ("A01AD", "EPINEPHRINE"),
-    ("6302001", "ISOPRENALINE"),
-    ("R01AD", "BETAMETHASONE"),
+    ("N91KE", "VELORIXAN"),
+    ("N91KF", "VELORIXAN FORTE"),
+    ("C77QA", "BROMESTOL"),
+    ("8840127", "TARQUINEX"),
+    ("P15LU", "SUL"),
+    ("H02ZZ", "ORMADINE"),
 ]
 
-JEN = "Journal of emergency nursing"
-ALLERGY = "The journal of allergy and clinical immunology. In practice"
+ANNALS = "Annals of imaginary medicine"
+NORTHERN = "Northern review"
 
-# Invented publication lines (id, title, date, journal, src_file).
+# Made-up publication lines (id, title, date, journal, src_file).
 PUBLICATIONS = [
-    ("1", "Sedation with diphenhydramine, a pilot study", "01/01/2019", JEN, "pubmed_2019_01.csv"),
-    ("2", "diphenhydramine in children, retrospective review", "01/01/2019", JEN, "pubmed_2019_01.csv"),
-    ("3", "Diphenhydramine overdose in toddlers", "02/01/2019", "The Journal of pediatrics", "pubmed_2019_01.csv"),
-    ("4", "Tetracycline residues in milk", "01/01/2020", "Journal of food protection", "pubmed_2020_01.csv"),
-    ("5", "Tetracycline resistance in cattle", "02/01/2020", "American journal of veterinary research", "pubmed_2020_01.csv"),
-    ("6", "Tetracycline, ethanol and sleep: ethanol withdrawal", "2020-01-01", "Psychopharmacology", "pubmed_2020_01.csv"),
-    ("7", "Epinephrine autoinjector use", "01/02/2020", ALLERGY, "pubmed_2020_02.csv"),
-    ("8", "Training for epinephrine administration", "01/03/2020", ALLERGY, "pubmed_2020_03.csv"),
+    ("11", "Velorixan forte in adult asthma", "14/03/2019", ANNALS, "pubmed_2019_03.csv"),
+    ("12", "Why velorixan? A survey", "2019-03-20", ANNALS, "pubmed_2019_03.csv"),
+    ("0013", "Bromestol and tarquinex, then bromestol again", "5/7/2019", "Letters on dosage ", "pubmed_2019_07.csv"),
+    ("14", "Consulting hours in rural clinics", "06/07/2019", None, "pubmed_2019_07.csv"),
+    ("15", "Nothing to report", "n.d.", "Letters on dosage", "pubmed_2019_07.csv"),
+    ("16", None, "01/08/2019", ANNALS, "pubmed_2019_08.csv"),
+    ("17", "TARQUINEX-resistant strains", "31/02/2020", NORTHERN, "pubmed_2020_02.csv"),
 ]
 
-# Invented trial lines; the backslash sequences are literal text, not bytes.
+# Made-up trial lines; the backslash sequence is literal text, not bytes.
 TRIALS = [
-    ("NCT01967433", "Diphenhydramine versus placebo for nausea", "1 January 2020", JEN, "clinical_trials_2020_01.csv"),
-    ("NCT04189588", "Phase 2 study of Diphenhydramine™ spray", "1 January 2020", JEN, "clinical_trials_2020_01.csv"),
-    ("NCT04237090", "  ", "1 January 2020", JEN, "clinical_trials_2020_01.csv"),
-    ("NCT04237091", "Diphenhydramine for itching", "1 January 2020", JEN, "clinical_trials_2020_01.csv"),
-    ("NCT04153396", "Betamethasone before preterm birth \\xc3\\xb1", "1 January 2020",
-     "Hôpitaux Universitaires de Genève", "clinical_trials_2020_01.csv"),
-    ("NCT03490942", "Glucagon for food bolus", "25/05/2020", None, "clinical_trials_2020_05.csv"),
-    (None, "Glucagon for food bolus", "25/05/2020", JEN, "clinical_trials_2020_05.csv"),
-    ("NCT04188184", "Epinephrine in cardiac arrest", "27 April 2020", JEN + "\\xc3\\x28", "clinical_trials_2020_04.csv"),
+    ("NCT90000001", "Tarquinex against placebo", "3 May 2019", NORTHERN, "clinical_trials_2019_05.csv"),
+    ("NCT90000002", "   ", "3 May 2019", NORTHERN, "clinical_trials_2019_05.csv"),
+    ("NCT90000003", "Oral bromestol™ in cats", "17/06/2019", "Revue inventée", "clinical_trials_2019_06.csv"),
+    (None, "Bromestol, long-term follow-up", "June 2019", None, "clinical_trials_2019_06.csv"),
+    ("nct90000005 ", "Vitamin drops at bedtime", "9 December 2020", NORTHERN + "\\xe2\\x82", "clinical_trials_2020_12.csv"),
 ]
 
 # Invented sales lines (order_id, date, price, qty, client_id, prod_id, src_file).

@@ -18,9 +18,9 @@ TITLES = [
     "Ethanol vs tetracycline",
 ]
 NAMES = [
-    ("V03AB", "ETHANOL"),
-    ("V03AB", "ETHANOL"),
-    ("S03AA", "Tetracycline"),
+    ("Q11", "ETHANOL"),
+    ("Q11", "ETHANOL"),
+    ("Q12", "Tetracycline"),
     ("X1", "STRASSE"),
     ("X2", "FIBRIN"),
     ("X3", "ACE"),

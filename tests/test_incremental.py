@@ -29,6 +29,27 @@ def test_incremental_load_equals_full_load_and_resumes(spark, scratch):
     assert _sorted(again.collect()) == expected
 
 
+def test_half_landed_batch_with_a_numeric_name_is_landed_again(spark, scratch):
+    rows = [(i, "01-06-2019", 1.0, 1.0, i, 1, "20190601") for i in range(10)]
+    lines = t.shop_txn(spark, write_tables(spark, scratch + "/t", shop_txn=rows))
+    table = scratch + "/table"
+    # A run that stopped while landing leaves some rows behind, but no log entry.
+    part = lines.where("order_id < 4").withColumn("batch", F.col("src_file"))
+    part.write.partitionBy("batch").parquet(table + "/_landing/step=0")
+    assert incremental.incremental_transaction_load(spark, lines, table).count() == 10
+    # A run that stopped between the data write and its log entry writes the batch again.
+    more = lines.union(lines.withColumn("src_file", F.lit("20190701")))
+    lines.where("order_id < 3").drop("src_file").write.parquet(table + "/data/batch=20190701")
+    assert incremental.incremental_transaction_load(spark, more, table).count() == 20
+
+
+def test_invalid_publication_id_fails_the_merge(spark, scratch):
+    rows = [("7.0", "a", "01/01/2020", "J", "pubmed_2020_01.csv")]
+    raw = t.pubmed_raw(spark, write_tables(spark, scratch + "/t", pubmed_raw=rows))
+    with pytest.raises(Exception, match="invalid publication id"):
+        incremental.upsert_publications(spark, raw, scratch + "/a")
+
+
 def test_incremental_load_bad_batch_fails_alone(spark, scratch):
     rows = [
         (1, "01-01-2019", 1.0, 1.0, 1, 1, "txn_2019_01.csv"),
@@ -80,11 +101,11 @@ def test_quality_splits_cover_every_line_once(spark, scratch):
     txn = quality.txn_quality_split(spark, folder, scratch + "/q1").collect()
     assert len(txn) == 7
     reasons = sorted((r.order_id, r.reason) for r in txn if r.reason)
-    assert reasons == [(5, None)] * 0 + [(6, "unknown_product")]
+    assert reasons == [(6, "unknown_product")]
     docs = quality.publication_quality_split(spark, folder, scratch + "/q2").collect()
-    assert len(docs) == 16
+    assert len(docs) == 12
     by_reason = sorted(r.reason for r in docs if r.reason)
-    assert by_reason == ["bad_id", "blank_title", "no_journal"]
+    assert by_reason == ["bad_date", "bad_date", "bad_id", "blank_title", "blank_title", "no_journal"]
     clean = spark.read.parquet(scratch + "/q1/shop_txn/status=clean").count()
     quarantined = spark.read.parquet(scratch + "/q1/shop_txn/status=quarantine").count()
     assert (clean, quarantined) == (6, 1)

@@ -1,4 +1,5 @@
 import json
+import os
 
 import pytest
 
@@ -21,94 +22,104 @@ def _codes(rows, id_field):
 
 def test_publication_edges(spark, tables):
     rows = reports.drug_publication_mentions(spark, tables).collect()
-    assert len(rows) == 9
-    assert _codes(rows, "pubmed_id") == {"A04AD": [1, 2, 3], "S03AA": [4, 5, 6], "V03AB": [6], "A01AD": [7, 8]}
+    assert len(rows) == 7
+    assert _codes(rows, "pubmed_id") == {"N91KE": [11, 12], "N91KF": [11], "C77QA": [13], "8840127": [13, 17], "P15LU": [14]}
 
 
 def test_trial_edges(spark, tables):
     rows = reports.drug_trial_mentions(spark, tables).collect()
-    assert len(rows) == 5
-    assert _codes(rows, "clinical_trial_id") == {
-        "A04AD": ["NCT01967433", "NCT04189588", "NCT04237091"],
-        "A01AD": ["NCT04188184"],
-        "R01AD": ["NCT04153396"],
-    }
+    assert len(rows) == 3
+    assert _codes(rows, "clinical_trial_id") == {"8840127": ["NCT90000001"], "C77QA": ["NCT90000003", None]}
 
 
 def test_journal_edges(spark, tables):
     rows = reports.drug_journal_mentions(spark, tables).collect()
-    assert len(rows) == 11
-    per_code = {}
-    for r in rows:
-        per_code[r.drug_atccode] = per_code.get(r.drug_atccode, 0) + 1
-    assert per_code == {"A04AD": 3, "S03AA": 3, "V03AB": 1, "A01AD": 3, "R01AD": 1}
-    allergy = sorted(str(r.date) for r in rows if r.journal.startswith("The journal of allergy"))
-    assert allergy == ["2020-02-01", "2020-03-01"]
+    assert sorted((r.drug_atccode, str(r.journal), str(r.date)) for r in rows) == [
+        ("8840127", "Letters on dosage ", "2019-07-05"),
+        ("8840127", "Northern review", "2019-05-03"),
+        ("8840127", "Northern review", "None"),
+        ("C77QA", "Letters on dosage ", "2019-07-05"),
+        ("C77QA", "None", "None"),
+        ("C77QA", "Revue inventée", "2019-06-17"),
+        ("N91KE", "Annals of imaginary medicine", "2019-03-14"),
+        ("N91KE", "Annals of imaginary medicine", "2019-03-20"),
+        ("N91KF", "Annals of imaginary medicine", "2019-03-14"),
+        ("P15LU", "None", "2019-07-06"),
+    ]
 
 
 def test_graph_record(spark, tables):
     graph = {r.code: r for r in reports.mention_graph(spark, tables).collect()}
-    assert set(graph) == {"A04AD", "S03AA", "V03AB", "A01AD", "R01AD"}
-    v = graph["V03AB"]
-    assert v.name == "ETHANOL"
-    assert [tuple(x) for x in v.pubmeds] == [(6, "01/01/2020")]
-    assert v.clinical_trials == []
-    assert [tuple(x) for x in v.journaux] == [("Psychopharmacology", "01/01/2020")]
-    assert [x.id for x in graph["A04AD"].pubmeds] == [1, 2, 3]
+    assert set(graph) == {"N91KE", "N91KF", "C77QA", "8840127", "P15LU"}
+    both = graph["N91KF"]
+    assert both.name == "VELORIXAN FORTE"
+    assert [tuple(x) for x in both.pubmeds] == [(11, "14/03/2019")]
+    assert both.clinical_trials == []
+    assert [tuple(x) for x in both.journaux] == [("Annals of imaginary medicine", "14/03/2019")]
+    assert [x.id for x in graph["8840127"].pubmeds] == [13, 17]
 
 
 def test_json_lines_export(spark, tables, scratch):
     rows = mention_jobs.mention_graph_json_export(spark, tables, scratch + "/out").collect()
     assert len(rows) == 5
     doc = {r.code: json.loads(r.line)[r.code] for r in rows}
-    assert doc["V03AB"] == {
-        "name": "ETHANOL",
-        "pubmeds": [{"id": 6, "date": "01/01/2020"}],
+    assert doc["P15LU"] == {
+        "name": "SUL",
+        "pubmeds": [{"id": 14, "date": "06/07/2019"}],
         "clinical_trials": [],
-        "journaux": [{"id": "Psychopharmacology", "date": "01/01/2020"}],
+        "journaux": [{"id": None, "date": "06/07/2019"}],
     }
 
 
 def test_single_document_export_and_cap(spark, tables, scratch):
-    doc = json.loads(mention_jobs.mention_graph_single_json_export(spark, tables, scratch + "/a").first().document)
-    assert set(doc) == {"A04AD", "S03AA", "V03AB", "A01AD", "R01AD"}
-    assert mention_jobs.mention_graph_single_json_export(spark, tables, scratch + "/b", max_edges=11).count() == 1
-    with pytest.raises(ValueError, match="more than 10 rows"):
-        mention_jobs.mention_graph_single_json_export(spark, tables, scratch + "/c", max_edges=10)
+    doc = json.loads(mention_jobs.mention_graph_single_json_export(spark, tables, scratch + "/a", max_edges=10).first().document)
+    assert set(doc) == {"N91KE", "N91KF", "C77QA", "8840127", "P15LU"}
+    with pytest.raises(ValueError, match="more than 9 rows"):
+        mention_jobs.mention_graph_single_json_export(spark, tables, scratch + "/c", max_edges=9)
+    assert not os.path.exists(scratch + "/c")
 
 
 def test_explicit_nulls_in_json(spark, scratch):
     # A matched trial with NULL id, date and journal (made-up row).
     folder = write_tables(
-        spark, scratch + "/t", trial_raw=[(None, "ethanol study", None, None, "clinical_trials_2020_01.csv")],
+        spark, scratch + "/t", trial_raw=[(None, "bromestol study", None, None, "clinical_trials_2020_01.csv")],
         pubmed_raw=[("1", "no drug here", "01/01/2020", "J", "pubmed_2020_01.csv")],
     )
     row = mention_jobs.mention_graph_json_export(spark, folder, scratch + "/out").first()
     assert json.loads(row.line) == {
-        "V03AB": {"name": "ETHANOL", "pubmeds": [], "clinical_trials": [{"id": None, "date": None}],
+        "C77QA": {"name": "BROMESTOL", "pubmeds": [], "clinical_trials": [{"id": None, "date": None}],
                   "journaux": [{"id": None, "date": None}]}
     }
 
 
 def test_null_code_fails(spark, scratch):
-    folder = write_tables(spark, scratch + "/t", drug_terms=[(None, "ETHANOL")])
+    folder = write_tables(spark, scratch + "/t", drug_terms=[(None, "BROMESTOL")])
     with pytest.raises(Exception, match="NULL code"):
         reports.drug_publication_mentions(spark, folder).collect()
 
 
+def test_failed_rebuild_keeps_the_old_table(spark, tables, scratch):
+    out = scratch + "/edges"
+    before = mention_jobs.publication_mention_table(spark, tables, out).count()
+    broken = write_tables(spark, scratch + "/broken", drug_terms=[(None, "BROMESTOL")])
+    with pytest.raises(Exception, match="NULL code"):
+        mention_jobs.publication_mention_table(spark, broken, out)
+    assert spark.read.parquet(out + "/drug_pubmed").count() == before == 7
+
+
 def test_mention_run_twice_repeats_documents_not_journals(spark, tables, scratch):
     out = scratch + "/run"
     first = {r.code: r for r in mention_jobs.mention_run(spark, tables, out).collect()}
     second = {r.code: r for r in mention_jobs.mention_run(spark, tables, out).collect()}
     # All three base tables hold every batch twice, so each document line now meets
     # two copies of each matching drug row: 2 x 2 edges per original edge.
-    assert len(second["A04AD"].pubmeds) == 4 * len(first["A04AD"].pubmeds)
-    assert len(second["A04AD"].clinical_trials) == 4 * len(first["A04AD"].clinical_trials)
-    assert second["A04AD"].journaux == first["A04AD"].journaux
+    assert len(second["C77QA"].pubmeds) == 4 * len(first["C77QA"].pubmeds)
+    assert len(second["C77QA"].clinical_trials) == 4 * len(first["C77QA"].clinical_trials)
+    assert second["C77QA"].journaux == first["C77QA"].journaux
 
 
 def test_mention_run_stops_on_invalid_id(spark, scratch):
-    folder = write_tables(spark, scratch + "/t", pubmed_raw=[("7.0", "ethanol", "01/01/2020", "J", "pubmed_2020_01.csv")])
+    folder = write_tables(spark, scratch + "/t", pubmed_raw=[("7.0", "bromestol", "01/01/2020", "J", "pubmed_2020_01.csv")])
     with pytest.raises(Exception, match="invalid publication id"):
         mention_jobs.mention_run(spark, folder, scratch + "/run")
-    assert not __import__("os").path.exists(scratch + "/run/edges")
+    assert not os.path.exists(scratch + "/run/edges")

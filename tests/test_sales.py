@@ -90,3 +90,10 @@ def test_sales_load_fails_on_malformed_date(spark, scratch):
     folder = write_tables(spark, scratch + "/t", shop_txn=[(1, "32-01-2019", 1.0, 1.0, 1, 1, "txn_2019_01.csv")])
     with pytest.raises(ValueError, match="malformed sale date"):
         sales_jobs.sales_load(spark, folder, scratch + "/out")
+
+
+def test_cent_prices_agree_however_lines_are_partitioned(spark, scratch):
+    rows = [(i, f"{i % 28 + 1:02d}-03-2019", 0.01 * (i % 977), 3.0, 1, 1, "txn_2019_03.csv") for i in range(4000)]
+    lines = t.shop_txn(spark, write_tables(spark, scratch + "/t", shop_txn=rows))
+    report = daily_revenue(lines.repartition(7))
+    assert sales_jobs.check_daily_revenue(lines.repartition(3, "prod_price"), report).count() == 0
