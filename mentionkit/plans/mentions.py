@@ -22,6 +22,9 @@ from mentionkit.plans.documents import CLINICAL_TRIAL, PUBMED, document_lines, p
 
 JSON_DATE_FORMAT = "dd/MM/yyyy"
 
+#: Spark setting for feeds stored in fewer files than the cluster has cores: partitions to match them in.
+MATCH_PARTITIONS = "spark.mentionkit.matchPartitions"
+
 
 def drug_rows(drug_terms: DataFrame) -> DataFrame:
     return drug_terms.select(F.col("atccode").alias("drug_atccode"), F.col("drug").alias("drug_name"))
@@ -33,6 +36,12 @@ def _required_code(c: str = "drug_atccode") -> Column:
     return F.coalesce(F.col(c), F.raise_error(message)).alias(c)
 
 
+def _match(docs: DataFrame, drug_terms: DataFrame, text_col: str) -> DataFrame:
+    """Match documents against the dictionary, dealt out as the session's MATCH_PARTITIONS setting says."""
+    partitions = int(docs.sparkSession.conf.get(MATCH_PARTITIONS, "0"))
+    return containment_join(docs, drug_rows(drug_terms), text_col, "drug_name", partitions=partitions or None)
+
+
 def publication_edges(drug_terms: DataFrame, pubmed_raw: DataFrame) -> DataFrame:
     """One row per matching (drug row, publication line) pair, repeats kept."""
     docs = publications(pubmed_raw).select(
@@ -40,7 +49,7 @@ def publication_edges(drug_terms: DataFrame, pubmed_raw: DataFrame) -> DataFrame
         F.col("title").alias("pubmed_title"),
         F.col("date").alias("pubmed_date"),
     )
-    matched = containment_join(docs, drug_rows(drug_terms), "pubmed_title", "drug_name")
+    matched = _match(docs, drug_terms, "pubmed_title")
     return matched.select(_required_code(), "drug_name", "pubmed_id", "pubmed_title", "pubmed_date")
 
 
@@ -51,7 +60,7 @@ def trial_edges(drug_terms: DataFrame, trial_raw: DataFrame) -> DataFrame:
         F.col("scientific_title").alias("clinical_trial_scientific_title"),
         F.col("date").alias("clinical_trial_date"),
     )
-    matched = containment_join(docs, drug_rows(drug_terms), "clinical_trial_scientific_title", "drug_name")
+    matched = _match(docs, drug_terms, "clinical_trial_scientific_title")
     return matched.select(
         _required_code(),
         "drug_name",
@@ -63,7 +72,7 @@ def trial_edges(drug_terms: DataFrame, trial_raw: DataFrame) -> DataFrame:
 
 def mentions(drug_terms: DataFrame, docs: DataFrame, text_col: str = "title") -> DataFrame:
     """Match any document table against the dictionary; adds drug_atccode and drug_name."""
-    matched = containment_join(docs, drug_rows(drug_terms), text_col, "drug_name")
+    matched = _match(docs, drug_terms, text_col)
     return matched.withColumn("drug_atccode", _required_code())
 
 
