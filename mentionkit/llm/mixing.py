@@ -146,7 +146,10 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, domain: str = "lang", pow
 
 
 def mixed(docs: DataFrame, labelled: DataFrame, domain: str = "lang", power: float = 0.7) -> DataFrame:
-    """The rows of ``docs``, each as often as its rate says and at least once, with all their columns."""
-    rates = mixing_rates(docs, labelled, domain, power).select("doc_id", F.col("copies").alias("__copies"))
-    repeated = docs.join(rates, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    """The rows of ``docs``, each as often as its rate says and at least once, with all their columns.
+
+    Rows that share a doc_id, null included, share its rate.
+    """
+    rates = mixing_rates(docs, labelled, domain, power).select(F.col("doc_id").alias("__id"), F.col("copies").alias("__copies"))
+    repeated = docs.join(rates, docs["doc_id"].eqNullSafe(rates["__id"])).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     return repeated.select(docs.columns)

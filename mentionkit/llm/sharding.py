@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionkit.llm.tables import stored
+from mentionkit.llm.tables import join_keys, stored
 
 #: Rows that one window of the numbering sorts, about.
 RUN_ROWS = 50_000
@@ -64,7 +64,8 @@ def propagate_labels(linked: DataFrame, shards: int, capacity: float, rounds: in
             break
         luck = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
         moved = F.when(luck < _of_shard(chances, F.col("home")), F.col("home")).otherwise(F.col("shard"))
-        state = state.join(moves, ["link", "shard"], "left").select("row", "link", moved.alias("shard"))
+        moves = moves.withColumnRenamed("part", "count")
+        state = join_keys(state, moves, ["link", "shard"], capacity * shards, "left").select("row", "link", moved.alias("shard"))
         state = stored(state, "shards")
     return state
 
@@ -87,8 +88,9 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 12) -> Data
     )
     own = stored(own, "sizes")
     total = own.count()
-    groups = own.groupBy("link").count().where("count > 1").select("link")
-    linked = propagate_labels(own.join(groups, "link", "left_semi").select("row", "link"), shards, total / shards, rounds)
+    groups = stored(own.groupBy("link").count().where("count > 1"), "links")
+    linked = join_keys(own.select("row", "link"), groups, ["link"], total, "left_semi")
+    linked = propagate_labels(linked, shards, total / shards, rounds)
     linked = stored(numbered(linked.select("row", "shard"), ["shard"], total), "places")
     quota = [total // shards + (shard < total % shards) for shard in range(shards)]
     seated = linked.where(F.col("number") < _of_shard(quota, F.col("shard")))

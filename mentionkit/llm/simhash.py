@@ -10,7 +10,7 @@ as soon as all its distances exceed the radius.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, count
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionkit.llm.components import connected_components, join_labels
-from mentionkit.llm.tables import stored
+from mentionkit.llm.tables import join_keys, stored
 from mentionkit.llm.texts import map_texts, shingle_hashes
 
 BITS = 64
@@ -76,8 +76,8 @@ def _near_lanes(prints, planes, rows, word, lanes, max_bits) -> tuple[np.ndarray
     return rows, ~far
 
 
-def fingerprints(docs: DataFrame, words_each: int = 3, text: str = "text") -> DataFrame:
-    """Per row of ``docs``: doc_id and ``print``, the SimHash of its whole text as a signed 64-bit number.
+def fingerprints(docs: DataFrame, words_each: int = 3, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row of ``docs``: the ``keep`` columns and ``print``, the SimHash of its whole text as a signed 64-bit number.
 
     A null text, an empty one and one of white space only have the fingerprint 0.
     """
@@ -86,7 +86,7 @@ def fingerprints(docs: DataFrame, words_each: int = 3, text: str = "text") -> Da
         hashes = (shingle_hashes(text, words_each) for text in texts)
         return ([simhash(each) if len(each) else 0 for each in hashes],)
 
-    return map_texts(docs, measure, "print long", texts=[text])
+    return map_texts(docs, measure, "print long", texts=[text], keep=keep)
 
 
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -124,31 +124,41 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return dealt.mapInPandas(compare, "a long, b long")
 
 
+def with_component(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints`` (one row per fingerprint) with ``component``, the fingerprint that stands for its group."""
+    groups = connected_components(near_links(prints.select("print"), max_bits))
+    joined = prints.join(groups, prints["print"] == groups["node"], "left")
+    return joined.select(*prints.columns, F.coalesce("component", "print").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, words_each: int = 3, max_bits: int = 3) -> DataFrame:
     """Per row of ``docs``: doc_id, fingerprint (16 hex digits) and component_id.
 
     Documents link when their fingerprints differ in at most ``max_bits`` bits; component_id is the
     smallest doc_id reachable over links, the document's own included. Rows that repeat appear as
-    often as they came. Documents without words have the fingerprint 0 and link like any other.
+    often as they came. Documents without words have the fingerprint 0 and link like any other. A
+    null doc_id is the component_id only of groups without any other.
     """
     own = stored(fingerprints(docs, words_each), "fingerprints")
-    prints = own.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_links(prints.select("print"), max_bits))
-    named = prints.join(groups, prints["print"] == groups["node"], "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component")
-    )
-    named = stored(named, "groups")
+    prints = own.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
+    named = stored(with_component(prints, max_bits), "groups")
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return own.join(named.join(least, "component"), "print").select(
+    found = named.join(least, "component").select("print", "count", "component_id")
+    return join_keys(own, found, ["print"], own.count()).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def first_of_each_group(docs: DataFrame, words_each: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` that remain when one document of each near-duplicate group stays.
+    """The rows of ``docs`` that remain when one row of each near-duplicate group stays, with all its columns.
 
-    The document with the smallest doc_id stays, with all its columns; of rows that repeat a doc_id one stays.
+    The row with the smallest doc_id stays. A null doc_id counts as the largest, and rows with the same
+    doc_id but unlike texts belong to groups of their own, so each of them can stay.
     """
-    groups = near_duplicate_groups(docs, words_each, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    columns = docs.columns
+    named = docs.withColumns({"__id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "__text": F.xxhash64("text")})
+    own = stored(fingerprints(named, words_each, keep=["doc_id", "__id", "__text"]), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__id", "__text")).alias("first")
+    groups = with_component(own.groupBy("print").agg(first), max_bits)
+    kept = groups.groupBy("component").agg(F.min("first").alias("first")).select("first.__id", "first.__text")
+    return named.join(kept, ["__id", "__text"], "left_semi").dropDuplicates(["__id", "__text"]).select(columns)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mentionkit.storage import new_run_dir
 
@@ -15,3 +18,20 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+#: A key with more than this share of all rows is hot, so there are at most 1,000 hot keys.
+HOT_SHARE = 0.001
+
+
+def join_keys(rows: DataFrame, keys: DataFrame, by: Sequence[str], total: float, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``keys``, however many of the rows a single key holds.
+
+    ``keys`` has one row per key, with ``count``, its number of rows among the ``total`` rows. The few
+    hot keys are broadcast, so their rows stay spread over all tasks; only the other rows are
+    shuffled. ``how`` is inner, left or left_semi.
+    """
+    hot = F.broadcast(keys.where(F.col("count") > total * HOT_SHARE))
+    others = rows.join(hot.select(*by), list(by), "left_anti")
+    near = rows.join(hot, list(by), "inner" if how == "left" else how)
+    return near.unionByName(others.join(keys.where(F.col("count") <= total * HOT_SHARE), list(by), how))

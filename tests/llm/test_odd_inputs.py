@@ -15,6 +15,7 @@ from mentionkit.llm import (
     sketches,
     token_counts,
 )
+from mentionkit.llm.tables import join_keys
 from tests.llm.rows import ODD_TEXTS, documents, language_rows
 
 
@@ -72,3 +73,19 @@ def test_filters_keep_columns_and_clean_rows(spark):
     first = simhash.first_of_each_group(documents(spark, [(5, "a b c d"), (3, "A b  c d"), (3, "A b  c d"), (9, "other words here now")]))
     assert first.columns == docs.columns
     assert sorted(row["doc_id"] for row in first.collect()) == [3, 9]
+
+
+def test_rows_without_or_with_shared_doc_ids_are_kept(spark):
+    rows = [(None, "one fine text about rivers"), (None, "another on old castles here"), (4, "bread is baked every morning"), (4, "trains leave at noon sharp"), (4, "trains leave at noon sharp")]
+    docs = documents(spark, rows)
+    once = sorted({text for _, text in rows})
+    assert sorted(row["text"] for row in simhash.first_of_each_group(docs).collect()) == once
+    assert {row["text"] for row in mixing.mixed(docs, docs).collect()} == set(once)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_join_keys_equals_a_plain_join(spark, how):
+    rows = spark.range(3000).selectExpr("id", "if(id < 1000, 0, id) as key")
+    keys = rows.where("key % 3 = 0").groupBy("key").count()
+    plain = rows.join(keys, "key", how)
+    assert sorted(join_keys(rows, keys, ["key"], 3000, how).collect()) == sorted(plain.collect())
