@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionkit.functions.dates import publication_date
+from mentionkit.functions.ids import checked_int32_id
+from mentionkit.functions.text import strip_space
 from mentionkit.plans import ingest
 from mentionkit.sources.files import append_dataset, read_dataset, read_delimited, read_text, replace_dataset
 from mentionkit.storage import join_path, new_run_dir
@@ -77,6 +80,29 @@ def load_feeds(
     )
 
 
+def load_publication_json(spark: SparkSession, source: str | Sequence[str], out_dir: str) -> DataFrame:
+    """Append publications from JSON files, one array of objects each, to the publication base table.
+
+    Ids may be numbers or text. An empty or blank one is a missing id, whose row stays; any other id that
+    is no 32-bit integer fails the load before anything is appended. The date values that do not parse
+    are reported beside the table. Returns the table.
+    """
+    objects = spark.read.schema("id string, title string, date string, journal string").json(
+        source, multiLine=True, mode="FAILFAST"
+    )
+    missing = strip_space("id") == ""
+    rows = objects.select(
+        F.when(~F.coalesce(missing, F.lit(False)), checked_int32_id("id")).alias("id"),
+        "title",
+        publication_date("date").alias("date"),
+        "journal",
+    )
+    base = join_path(out_dir, "pubmed")
+    append_dataset(rows, base)
+    append_dataset(ingest.unparsed_dates(objects, publication_date), base + ingest.UNPARSED_SUFFIX)
+    return read_dataset(spark, base, ingest.PUBLICATION_SCHEMA)
+
+
 def load_sales_text(spark: SparkSession, sales_files: Sequence[str], catalogue_file: str, out_dir: str) -> DataFrame:
     """Replace the transaction and catalogue tables with semicolon-separated files, bound by position.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mentionkit.functions.arrays import pairs
 from mentionkit.functions.dates import month_start
 from mentionkit.functions.text import strip_space
 from mentionkit.plans.documents import CLINICAL_TRIAL, PUBMED, document_lines
@@ -77,19 +78,8 @@ def drug_cooccurrence(drug_terms: DataFrame, pubmed_raw: DataFrame, trial_raw: D
     per_line = mentions(drug_terms, docs).groupBy("line_id").agg(
         F.array_sort(F.collect_set("drug_atccode")).alias("codes")
     )
-    pairs = per_line.where(F.size("codes") >= 2).select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "codes",
-                    lambda a, i: F.transform(
-                        F.slice("codes", i + 2, F.size("codes")), lambda b: F.struct(a.alias("code_a"), b.alias("code_b"))
-                    ),
-                )
-            )
-        ).alias("pair")
-    )
-    return pairs.groupBy("pair.code_a", "pair.code_b").agg(F.count(F.lit(1)).alias("documents"))
+    found = per_line.where(F.size("codes") >= 2).select(F.explode(pairs(F.col("codes"), "code_a", "code_b")).alias("pair"))
+    return found.groupBy("pair.code_a", "pair.code_b").agg(F.count(F.lit(1)).alias("documents"))
 
 
 def unmentioned_drugs(drug_terms: DataFrame, pubmed_raw: DataFrame, trial_raw: DataFrame) -> DataFrame:

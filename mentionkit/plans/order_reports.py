@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mentionkit.functions.dates import sale_date
 from mentionkit.functions.sales import exact_amount
+from mentionkit.plans.sales_analytics import product_pair_baskets
 
 
 def revenue_completeness(shop_txn: DataFrame) -> DataFrame:
@@ -45,3 +46,28 @@ def client_basket_categories(shop_txn: DataFrame, nomenclature: DataFrame) -> Da
         F.count(F.lit(1)).alias("orders"), F.count(F.when(F.col("mixed"), 1)).alias("mixed_orders")
     )
     return totals.withColumn("share", F.col("mixed_orders") / F.col("orders"))
+
+
+def client_product_recommendations(
+    shop_txn: DataFrame, nomenclature: DataFrame, companions: int = 20, most: int = 5
+) -> DataFrame:
+    """Up to ``most`` products per client that it never bought and that are often ordered with what it bought.
+
+    A product's companions are the ``companions`` products found with it in most orders (ties: smaller
+    id). A candidate's score adds up those orders over the client's products that have it as companion.
+    Products missing from the catalogue are left out.
+    """
+    known = nomenclature.where("product_id is not null").select(F.col("product_id").alias("prod_id")).distinct()
+    lines = shop_txn.select("order_id", "client_id", "prod_id").join(known, "prod_id", "left_semi")
+    pairs = product_pair_baskets(lines)
+    sides = pairs.selectExpr("product_a as prod_id", "product_b as companion", "orders").union(
+        pairs.select("product_b", "product_a", "orders")
+    )
+    strongest = Window.partitionBy("prod_id").orderBy(F.desc("orders"), "companion")
+    kept = sides.withColumn("place", F.row_number().over(strongest)).where(F.col("place") <= companions).drop("place")
+    bought = lines.where("client_id is not null").select("client_id", "prod_id").distinct()
+    scores = bought.join(kept, "prod_id").groupBy("client_id", "companion").agg(F.sum("orders").alias("score"))
+    new = scores.withColumnRenamed("companion", "prod_id").join(bought, ["client_id", "prod_id"], "left_anti")
+    best = Window.partitionBy("client_id").orderBy(F.desc("score"), "prod_id")
+    ranked = new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    return ranked.select("client_id", "rank", "prod_id", "score")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mentionkit.functions.arrays import pairs
 from mentionkit.functions.dates import month_start
 from mentionkit.operators.broadcast import bounded_broadcast
 from mentionkit.operators.calendar import date_spine
@@ -222,14 +223,15 @@ def client_rfm(shop_txn: DataFrame, as_of=dt.date(2021, 1, 1)) -> DataFrame:
 def product_pair_baskets(shop_txn: DataFrame) -> DataFrame:
     """Unordered pairs of different products bought in the same order, with the number of orders.
 
-    Orders are first reduced to their distinct products, so repeated lines and
-    quantities add nothing; the self-join then runs on order_id.
+    Each order's few distinct products are gathered and paired in place, so the lines are shuffled
+    once. Lines without an order number or product do not count.
     """
-    items = shop_txn.where(F.col("prod_id").isNotNull()).select("order_id", "prod_id").distinct()
-    a = items.select("order_id", F.col("prod_id").alias("product_a"))
-    b = items.select("order_id", F.col("prod_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    lines = shop_txn.where("order_id is not null and prod_id is not null")
+    baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("prod_id")).alias("products"))
+    found = baskets.where(F.size("products") >= 2).select(
+        F.explode(pairs(F.col("products"), "product_a", "product_b")).alias("pair")
+    )
+    return found.groupBy("pair.product_a", "pair.product_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def order_totals(shop_txn: DataFrame) -> DataFrame:

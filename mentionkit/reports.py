@@ -260,3 +260,7 @@ def revenue_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def client_basket_categories(spark: SparkSession, root: str) -> DataFrame:
     return orders.client_basket_categories(t.shop_txn(spark, root), t.nomenclature(spark, root))
+
+
+def client_product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return orders.client_product_recommendations(t.shop_txn(spark, root), t.nomenclature(spark, root))

@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from mentionkit import reports
-from mentionkit.plans import file_loads
+from mentionkit.plans import corrections, file_loads
+from mentionkit.sources import tables as t
 from tests.fixtures import write_tables
 
 
@@ -105,3 +107,29 @@ def test_sales_text_load_keeps_old_tables_on_a_malformed_line(spark, scratch, li
 def test_text_lines(spark, scratch):
     _file(scratch + "/f/src_file=one.csv", "x.txt", 'id,title\n"Ärger","a\rb"\r\n"B"\n')
     assert _rows(file_loads.text_line_counts(spark, scratch + "/f")) == [("one.csv", "4", "1", "1")]
+
+
+def test_publications_from_json(spark, scratch):
+    # Made-up publications; ids come as numbers and as text.
+    source = _file(scratch + "/in", "a.json", """[{"id": 12, "title": "", "date": "03/02/2020", "journal": null},
+        {"id": " 007", "title": "Two", "date": "soon", "journal": "J"}, {"id": " ", "title": null, "date": null, "journal": "K"}]""")
+    loaded = file_loads.load_publication_json(spark, source, scratch + "/base")
+    expected = sorted([("12", "", "2020-02-03", None), ("7", "Two", None, "J"), (None, None, None, "K")], key=repr)
+    assert _rows(loaded) == expected
+    bad = _file(scratch + "/in", "b.json", '[{"id": 5, "title": "fine"}, {"id": "7.0", "title": "not"}]')
+    with pytest.raises(Exception, match="invalid publication id"):
+        file_loads.load_publication_json(spark, bad, scratch + "/base")
+    assert _rows(spark.read.schema(loaded.schema).parquet(scratch + "/base/pubmed")) == expected
+
+
+def test_corrected_batches_replace_their_rows_only(spark, scratch):
+    line = ("02-01-2020", 0.1, 3.0, 7, 1)
+    rows = [(1, *line, "b"), (1, *line, "b"), (1, *line, "a"), (1, *line, "a"), (2, None, None, 1.0, 7, 1, "b"), (2, None, None, 1.0, 7, 1, "b")]
+    lines = t.shop_txn(spark, write_tables(spark, scratch + "/t", shop_txn=rows))
+    corrected = lines.where("src_file = 'b'").distinct()
+    changed = [("2020-01-02", "4", "3", "1.2", "0.9"), (None, "2", "1", None, None)]
+    assert _rows(corrections.correct_sales_batches(lines, corrected, scratch + "/table")) == sorted(changed, key=repr)
+    corrections.deliver_batches(corrected, scratch + "/table")
+    with pytest.raises(Exception):
+        corrections.deliver_batches(lines.withColumn("date", F.lit("99-99-2020")), scratch + "/table")
+    assert corrections.delivered_transactions(spark, scratch + "/table").count() == 4
