@@ -10,7 +10,7 @@ see batches the log lists, so no batch is ever lost, half-visible or doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,7 +74,7 @@ def land_batches(feed: DataFrame, path: str, batch_col: str = "src_file") -> Dat
         new = new.withColumn(BATCH, F.col(batch_col))
         new.write.mode("overwrite").partitionBy(BATCH).parquet(join_path(path, f"step={step}"))
         log.record(missing, step)
-    schema = StructType(feed.schema.fields).add(BATCH, "string").add("step", "long")
+    schema = StructType([*feed.schema.fields]).add(BATCH, "string").add("step", "long")
     if not (missing or landed):
         return spark.createDataFrame([], schema).drop("step")
     # The log has one row per batch file.
@@ -135,6 +135,53 @@ def incremental_sales_load(spark: SparkSession, root: str, out_dir: str | None =
     return incremental_transaction_load(spark, tables.shop_txn(spark, root), table_dir)
 
 
+# Keyed tables ----------------------------------------------------------------------------------
+
+#: Hashed parts of a keyed table. Stored tables depend on it, so it must not change during their life.
+PARTS = 64
+
+
+def part_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
+
+
+def write_parts(rows: DataFrame, key: str, path: str) -> None:
+    """Write ``rows`` by hashed part of ``key``, in files of even size; a large part gets several."""
+    parted = rows.withColumn("part", part_of(key)).hint("rebalance", "part")
+    parted.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(path)
+
+
+def parts_in(rows: DataFrame) -> list[int]:
+    """The parts that ``rows`` belong to, at most ``PARTS`` numbers."""
+    return [row["part"] for row in rows.select("part").distinct().collect()]
+
+
+class KeyedTable:
+    """A table with one row per key, of which a step rewrites only the parts that it touches.
+
+    A part's rows are those of the last committed step that wrote it. What an unfinished step left
+    behind is not read, and that step's next run writes its folder from scratch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+
+    def before(self, step: int, parts: list[int] | None = None) -> DataFrame:
+        """The rows as they were before ``step``, of all parts or the given ones; other parts are not scanned."""
+        if step == 0:
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(f"{self.schema}, step long, part int").parquet(self.path)
+        stored = stored.where(F.col("step") < step)
+        if parts is not None:
+            stored = stored.where(F.col("part").isin(parts))
+        newest = {row["part"]: row["step"] for row in stored.groupBy("part").agg(F.max("step").alias("step")).collect()}
+        holder = F.get(F.lit([newest.get(part, -1) for part in range(PARTS)]), F.col("part"))
+        return stored.where(F.col("step") == holder).drop("step", "part")
+
+    def write(self, rows: DataFrame, step: int) -> None:
+        write_parts(rows, self.key, join_path(self.path, f"step={step}"))
+
+
 # Keyed publication table -----------------------------------------------------------------------
 
 
@@ -165,44 +212,37 @@ def upsert_publications(
 ) -> DataFrame:
     """Merge pending publication batches into the keyed table, ``batches_per_step`` at a time.
 
-    Every step writes a complete new version of the table and then records its
-    batches in the log; the current version is the last recorded step, so a
-    stop mid-step leaves the previous version in force. Returns the table with
-    its date parsed as in the load.
+    Every step writes new versions of the table parts that its ids fall into and
+    then records its batches in the log, so a stop mid-step leaves the previous
+    versions in force. Returns the table with its date parsed as in the load.
     """
     landing = land_batches(pubmed_raw, join_path(table_dir, "_landing"))
     log = BatchLog(spark, join_path(table_dir, "_commits"))
     done = log.names()
     pending = [b for b in batch_names(landing) if b not in done]
     size = batches_per_step or max(len(pending), 1)
+    table = _publication_table(spark, table_dir)
     for start in range(0, len(pending), size):
         group = pending[start : start + size]
         step = log.next_step()
         incoming = publication_candidates(landing.where(F.col(BATCH).isin(group)))
-        if step > 0:
-            incoming = incoming.unionByName(_version(spark, table_dir, step - 1))
-        latest_versions(incoming).write.mode("overwrite").parquet(_version_path(table_dir, step))
+        touched = parts_in(incoming.select(part_of("id").alias("part"))) if step else []
+        table.write(latest_versions(incoming.unionByName(table.before(step, touched))), step)
         log.record(group, step)
     return keyed_publications(spark, table_dir)
 
 
-def _version_path(table_dir: str, step: int) -> str:
-    return join_path(table_dir, "versions", f"step={step}")
-
-
-def _version(spark: SparkSession, table_dir: str, step: int) -> DataFrame:
-    return read_dataset(spark, _version_path(table_dir, step), KEYED_SCHEMA)
+KEYED_SCHEMA = "id int, title string, date_text string, journal string, src_file string"
 
 
-KEYED_SCHEMA = "id int, title string, date_text string, journal string, src_file string"
+def _publication_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, join_path(table_dir, "versions"), KEYED_SCHEMA, "id")
 
 
 def keyed_publications(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current version of the keyed publication table (date parsed)."""
-    step = BatchLog(spark, join_path(table_dir, "_commits")).next_step() - 1
-    if step < 0:
-        return spark.createDataFrame([], "id int, title string, date date, journal string, src_file string")
-    current = _version(spark, table_dir, step)
+    step = BatchLog(spark, join_path(table_dir, "_commits")).next_step()
+    current = _publication_table(spark, table_dir).before(step)
     return current.select("id", "title", publication_date("date_text").alias("date"), "journal", "src_file")
 
 
@@ -232,8 +272,9 @@ def upsert_mention_graph(
     Batch files of both feeds are merged in ascending name order, a few per
     step. A step matches only its new lines, stores those matches as the step's
     edge folder, and rebuilds only the graph rows of the codes it touched, from
-    all stored edges of those codes; untouched codes are carried over. The step
-    is then recorded in the log. A stop before that leaves the step unrecorded:
+    all stored edges of those codes. Edges and graph are stored in hashed parts
+    by code, and parts without a touched code are neither read nor written. The
+    step is then recorded in the log. A stop before that leaves the step unrecorded:
     on restart its edge folder and graph version are rewritten, so no edge is
     lost or doubled and the final graph equals the graph over the full feeds.
     """
@@ -243,38 +284,32 @@ def upsert_mention_graph(
     done = log.names()
     pending = [b for b in batch_names(landing) if b not in done]
     edges_dir = join_path(table_dir, "edges")
+    graph = _graph_table(spark, table_dir)
     for start in range(0, len(pending), batches_per_step):
         group = pending[start : start + batches_per_step]
         step = log.next_step()
         new_docs = landing.where(F.col(BATCH).isin(group)).drop(BATCH, "src_file")
         matches = mentions(drug_terms, new_docs).drop("title")
-        matches.write.mode("overwrite").parquet(join_path(edges_dir, f"step={step}"))
-        stored = spark.read.parquet(edges_dir).where(F.col("step") <= step).drop("step")
-        touched_codes = spark.read.parquet(join_path(edges_dir, f"step={step}")).select("drug_atccode").distinct()
-        rebuilt = graph_from_mentions(stored.join(touched_codes, "drug_atccode", "left_semi"))
-        graph = rebuilt
-        if step > 0:
-            previous = _graph_version(spark, table_dir, step - 1)
-            kept = previous.join(touched_codes.withColumnRenamed("drug_atccode", "code"), "code", "left_anti")
-            graph = kept.unionByName(rebuilt)
-        graph.write.mode("overwrite").parquet(_graph_path(table_dir, step))
+        write_parts(matches, "drug_atccode", join_path(edges_dir, f"step={step}"))
+        edge_schema = StructType([*matches.schema.fields]).add("step", "long").add("part", "integer")
+        stored = spark.read.schema(edge_schema).parquet(edges_dir).where(F.col("step") <= step)
+        new = stored.where(F.col("step") == step)
+        parts, codes = parts_in(new), new.select("drug_atccode").distinct()
+        known = stored.where(F.col("part").isin(parts)).drop("step", "part")
+        rebuilt = graph_from_mentions(known.join(codes, "drug_atccode", "left_semi"))
+        others = graph.before(step, parts).join(codes.toDF("code"), "code", "left_anti")
+        graph.write(others.unionByName(rebuilt), step)
         log.record(group, step)
     return current_mention_graph(spark, table_dir)
 
 
-def _graph_path(table_dir: str, step: int) -> str:
-    return join_path(table_dir, "graph", f"step={step}")
-
-
-def _graph_version(spark: SparkSession, table_dir: str, step: int) -> DataFrame:
-    return read_dataset(spark, _graph_path(table_dir, step), GRAPH_SCHEMA)
+def _graph_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, join_path(table_dir, "graph"), GRAPH_SCHEMA, "code")
 
 
 def current_mention_graph(spark: SparkSession, table_dir: str) -> DataFrame:
-    step = BatchLog(spark, join_path(table_dir, "_commits")).next_step() - 1
-    if step < 0:
-        return spark.createDataFrame([], GRAPH_SCHEMA)
-    return _graph_version(spark, table_dir, step)
+    step = BatchLog(spark, join_path(table_dir, "_commits")).next_step()
+    return _graph_table(spark, table_dir).before(step)
 
 
 def mention_graph_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -168,18 +168,17 @@ def revenue_moving_average_7d(shop_txn: DataFrame, first=SERIES_START, last=SERI
 
 
 def revenue_year_over_year(shop_txn: DataFrame, base_year: int = 2019, year: int = 2020) -> DataFrame:
-    """Revenue per calendar month of ``year`` against the same month of ``base_year``."""
+    """Revenue per calendar month of ``year`` against the same month of ``base_year``, in columns named by year."""
     lines = sales_lines(shop_txn).where(F.year("sale_date").isin(base_year, year))
+    before, now = f"revenue_{base_year}", f"revenue_{year}"
     by_month = lines.groupBy(F.month("sale_date").alias("month")).agg(
-        F.sum(F.when(F.year("sale_date") == base_year, F.col("amount"))).alias("revenue_2019"),
-        F.sum(F.when(F.year("sale_date") == year, F.col("amount"))).alias("revenue_2020"),
+        F.sum(F.when(F.year("sale_date") == base_year, F.col("amount"))).alias(before),
+        F.sum(F.when(F.year("sale_date") == year, F.col("amount"))).alias(now),
     )
     months = shop_txn.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
     joined = months.join(F.broadcast(by_month), "month", "left")  # at most 12 rows
-    growth = F.when(
-        F.col("revenue_2019") != 0, (F.col("revenue_2020") - F.col("revenue_2019")) / F.col("revenue_2019")
-    )
-    return joined.select("month", "revenue_2019", "revenue_2020", growth.alias("growth"))
+    growth = F.when(F.col(before) != 0, (F.col(now) - F.col(before)) / F.col(before))
+    return joined.select("month", before, now, growth.alias("growth"))
 
 
 def client_cohort_retention(shop_txn: DataFrame) -> DataFrame:

@@ -118,3 +118,24 @@ def test_incremental_load_picks_up_new_batches(spark, scratch):
     early = lines.where(F.col("src_file") < "txn_2019_12.csv")
     assert incremental.incremental_transaction_load(spark, early, table).count() == 5
     assert incremental.incremental_transaction_load(spark, lines, table).count() == 7
+
+
+def test_a_step_rewrites_only_the_parts_of_its_keys(spark, scratch):
+    rows = [(str(i), "old", "01/01/2019", "J", "pubmed_2019_01.csv") for i in range(200)]
+    rows.append(("5", "new", "01/02/2019", "J", "pubmed_2019_02.csv"))
+    raw = t.pubmed_raw(spark, write_tables(spark, scratch + "/t", pubmed_raw=rows))
+    table = incremental.upsert_publications(spark, raw, scratch + "/a", batches_per_step=1)
+    titles = {r.id: r.title for r in table.collect()}
+    assert titles == {i: "new" if i == 5 else "old" for i in range(200)}
+    stored = spark.read.parquet(scratch + "/a/versions")
+    assert stored.where("step = 0").select("part").distinct().count() > 30
+    assert stored.where("step = 1").select("part").distinct().count() == 1
+
+
+def test_an_unfinished_step_is_not_read(spark, scratch):
+    rows = [("5", "old", "01/01/2019", "J", "pubmed_2019_01.csv")]
+    raw = t.pubmed_raw(spark, write_tables(spark, scratch + "/t", pubmed_raw=rows))
+    incremental.upsert_publications(spark, raw, scratch + "/a")
+    half = spark.createDataFrame([(5, "half", None, None, "pubmed_2019_02.csv")], incremental.KEYED_SCHEMA)
+    incremental.write_parts(half, "id", scratch + "/a/versions/step=1")
+    assert [r.title for r in incremental.keyed_publications(spark, scratch + "/a").collect()] == ["old"]
