@@ -1,7 +1,7 @@
 """Personal data in texts: patterns, and words that give away whom a text is about.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form. Each of these values
-is a protected entity. Corpus co-occurrence then measures how strongly a word near an entity reveals
+is a protected entity. Corpus co-occurrence then measures how strongly a word in the same text reveals
 it: the information, in bits, that the word's presence in a text gives about the entity's. Words
 beyond the threshold are generalised to a placeholder, or removed where they all but name the entity.
 """
@@ -9,8 +9,9 @@ beyond the threshold are generalised to a placeholder, or removed where they all
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -29,10 +30,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
-#: Words on either side of an entity that count as its company.
-REACH = 8
-#: Revealing words sent to the workers at once; more of them take several passes.
-PASS_WORDS = 500_000
+#: Revealing words sent to the workers at once, 8 bytes each; more of them take several passes.
+PASS_WORDS = 20_000_000
 SPANS = "array<struct<start: long, kind: int, end: long>>"
 
 
@@ -71,78 +70,103 @@ def patterned_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _company(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, str, int]]:
-    """(entity, word, context) for the words around every entity; the context tells copied passages apart."""
+def _masked(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """``text`` with blanks in place of its pattern matches."""
+    parts, free = [], 0
     for start, _, end in spans:
-        entity = xxhash.xxh64_intdigest(text[start:end].lower()) >> 1
-        left = WORD.findall(text, max(0, start - 20 * REACH), start)[-REACH:]
-        right = WORD.findall(text, end, end + 20 * REACH)[:REACH]
-        words = [word.lower() for word in left + right]
-        for i, word in enumerate(words):
-            yield entity, word, xxhash.xxh64_intdigest(" ".join(words[max(0, i - 1) : i + 2])) >> 1
+        if end > free:
+            parts += [text[free:start], " " * (end - max(start, free))]
+            free = end
+    return "".join([*parts, text[free:]])
+
+
+def _hashed(value: str) -> int:
+    """An even number of 63 bits; a revealing word's last bit tells whether it is a name."""
+    return xxhash.xxh64_intdigest(value) >> 2 << 1
 
 
-def revealing_words(docs: DataFrame, found: DataFrame, least_bits: float, least_contexts: int, least_share: float) -> DataFrame:
-    """Words (``word``, ``kind``) whose presence in a text reveals an entity.
+def _words(text: str) -> list[int]:
+    return [_hashed(word) for word in {word.lower() for word in WORD.findall(text)}]
 
-    ``found`` has doc_id and ``company``, the words near each document's entities. A word counts when
-    it keeps an entity company in at least ``least_contexts`` different contexts (copies of a passage
-    are one context), in at least ``least_share`` of the word's texts, and tells at least
-    ``least_bits`` bits about it. A word that is never seen without the entity is of kind ``name``.
+
+def revealing_words(docs: DataFrame, found: DataFrame, least_bits: float, least_share: float) -> DataFrame:
+    """Hashes (``word``) of the words whose presence in a text reveals an entity, odd for names.
+
+    ``found`` has ``link``, a hash of the text, and the hashed ``entities`` and ``words`` of every
+    text with an entity. Every word that shares a text with an entity is scored. Equal texts count
+    once. A word known from a single text that several documents share leaves all of them to choose
+    from, so its share is divided by their number. A word counts when the entity is in at least
+    ``least_share`` of the word's texts and the word tells at least ``least_bits`` bits about it. One
+    that is never seen without the entity is a name.
     """
-    near = found.select("doc_id", F.explode("company").alias("near")).select("doc_id", "near.*")
-    contexts = near.groupBy("entity", "word", "context").count()
-    pairs = contexts.groupBy("entity", "word").agg((F.sum("count") / F.max("count")).alias("contexts"))
-    pairs = stored(pairs.where(F.col("contexts") >= least_contexts).select("entity", "word"), "pairs")
-    if pairs.isEmpty():
-        return pairs.select("word", F.lit(0).alias("kind"))
-    together = near.join(pairs, ["entity", "word"]).select("entity", "word", "doc_id").distinct().groupBy("entity", "word").count()
-    entities = near.select("entity", "doc_id").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})"), F.lit(1)))
-    present = docs.select(F.explode(words).alias("word")).join(pairs.select("word").distinct(), "word")
-    texts = present.groupBy("word").agg(F.count("*").alias("word_texts"))
-    share = F.col("count") / F.greatest("word_texts", "count")
-    bits = F.log2(share * F.lit(docs.count()) / F.col("entity_texts"))
-    scored = together.join(entities, "entity").join(texts, "word").where((share >= least_share) & (bits >= least_bits))
-    return scored.groupBy("word").agg(F.when(F.max(share) >= 1, 5).otherwise(4).alias("kind"))
-
-
-def _word_spans(kinds: dict[str, int]) -> Callable:
-    def find(texts: list[bytes]) -> tuple:
-        decoded = (raw.decode() for raw in texts)
-        return ([[(m.start(), kinds[w], m.end()) for m in WORD.finditer(text) if (w := m[0].lower()) in kinds] for text in decoded],)
-
-    return find
-
-
-def personal_spans(
-    docs: DataFrame, least_bits: float = 8.0, least_contexts: int = 4, least_share: float = 0.5, keep: tuple[str, ...] = ("doc_id",)
-) -> DataFrame:
+    linked = docs.select("text", F.xxhash64("text").alias("link"))
+    copies = stored(linked.groupBy("link").agg(F.count("*").alias("copies")), "copies")
+    texts = copies.count()
+    weighed = linked.join(copies.where("copies > 1"), "link", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+
+    def scan(texts: list[bytes]) -> tuple:
+        return ([_words(_masked(text, patterned_spans(text))) for text in map(bytes.decode, texts)],)
+
+    present = map_texts(weighed, scan, "words array<long>", keep=["copies"]).select("copies", F.explode("words").alias("word"))
+    counts = present.groupBy("word").agg(F.round(F.sum(1 / F.col("copies"))).alias("word_texts"), F.count("*").alias("rows"))
+    once = found.dropDuplicates(["link"])
+    entities = once.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("entity_texts"))
+    pairs = once.select("entities", F.explode("words").alias("word")).select("word", F.explode("entities").alias("entity"))
+    together = pairs.groupBy("entity", "word").count()
+    share = F.col("count") / F.when(F.col("word_texts") == 1, F.col("rows")).otherwise(F.col("word_texts"))
+    scored = together.join(counts, "word").withColumn("share", share).where(F.col("share") >= least_share).join(entities, "entity")
+    bits = F.log2(F.col("share") * texts / F.col("entity_texts"))
+    return scored.where(bits >= least_bits).groupBy("word").agg(F.max("share").alias("share")).select(
+        (F.col("word") + (F.col("share") >= 1).cast("long")).alias("word")
+    )
+
+
+def _word_spans(text: str, revealing: np.ndarray) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of the words of ``text`` whose hashes are in the sorted array ``revealing``."""
+    words = list({word.lower() for word in WORD.findall(text)})
+    hashes = np.fromiter(map(_hashed, words), dtype=np.int64, count=len(words))
+    places = np.searchsorted(revealing, hashes)
+    near = revealing[np.minimum(places, len(revealing) - 1)]
+    kinds = {words[i]: 4 + int(near[i] & 1) for i in np.flatnonzero(near >> 1 == hashes >> 1)}
+    return [(m.start(), kinds[w], m.end()) for m in WORD.finditer(text) if (w := m[0].lower()) in kinds] if kinds else []
+
+
+def personal_spans(docs: DataFrame, least_bits: float = 8.0, least_share: float = 0.5, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of every row of ``docs`` and ``spans``, its personal data as (start, kind, end).
 
-    Spans count code points, their ends are exclusive, and ``kind`` indexes :data:`KINDS`. Spans of
-    different kinds may overlap. Null and empty texts have none.
+    Spans count code points, their ends are exclusive, and ``kind`` indexes :data:`KINDS`. Pattern
+    matches of different kinds may overlap. Null and empty texts have none.
     """
 
     def scan(texts: list[bytes]) -> tuple:
         decoded = [raw.decode() for raw in texts]
         spans = [patterned_spans(text) for text in decoded]
-        return spans, [list(_company(text, own)) if own else [] for text, own in zip(decoded, spans)]
-
-    company = "array<struct<entity: long, word: string, context: long>>"
-    found = stored(map_texts(docs, scan, f"spans {SPANS}, company {company}"), "patterns")
-    words = stored(revealing_words(docs, found.where(F.size("company") > 0), least_bits, least_contexts, least_share), "words")
-    passes = -(-words.count() // PASS_WORDS)
-    if not passes and keep == ("doc_id",):
-        return found.select("doc_id", "spans")
-    result = map_texts(docs, lambda texts: ([patterned_spans(raw.decode()) for raw in texts],), f"spans {SPANS}", keep=list(dict.fromkeys([*keep, "text"])))
+        entities = [list({_hashed(text[start:end].lower()) for start, _, end in own}) for text, own in zip(decoded, spans)]
+        return entities, [_words(_masked(text, own)) if own else [] for text, own in zip(decoded, spans)]
+
+    linked = docs.select("text", F.xxhash64("text").alias("link"))
+    found = map_texts(linked, scan, "entities array<long>, words array<long>", keep=["link"])
+    found = stored(found.where(F.size("entities") > 0), "entities")
+    words = stored(revealing_words(docs, found, least_bits, least_share), "words")
+    passes = max(1, -(-words.count() // PASS_WORDS))
+    result = docs
     for i in range(passes):
         part = words.where(F.pmod(F.xxhash64("word"), F.lit(passes)) == i)
-        kinds = {row["word"]: row["kind"] for row in part.collect()}
-        result = map_texts(result, _word_spans(kinds), f"more {SPANS}", keep=list(dict.fromkeys([*keep, "text", "spans"])))
-        result = result.withColumn("spans", F.array_sort(F.concat("spans", "more"))).drop("more")
-        if i < passes - 1:
-            result = stored(result, "spans")
+        revealing = np.sort(part.toArrow()["word"].to_numpy())
+
+        def find(texts: list[bytes], revealing: np.ndarray = revealing, first: bool = i == 0) -> tuple:
+            spans = []
+            for text in map(bytes.decode, texts):
+                own = patterned_spans(text)
+                more = _word_spans(_masked(text, own), revealing) if len(revealing) else []
+                spans.append(sorted(own + more) if first else more)
+            return (spans,)
+
+        if i == 0:
+            result = map_texts(result, find, f"spans {SPANS}", keep=list(dict.fromkeys([*keep, *(["text"] if passes > 1 else [])])))
+        else:
+            result = map_texts(stored(result, "spans"), find, f"more {SPANS}", keep=list(dict.fromkeys([*keep, "text", "spans"])))
+            result = result.withColumn("spans", F.array_sort(F.concat("spans", "more"))).drop("more")
     return result.select(*keep, "spans")
 
 

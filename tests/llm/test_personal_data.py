@@ -53,3 +53,17 @@ def test_revealing_words_go_and_copied_passages_stay(spark):
     assert "Zorbina" not in texts[0] and "[email]" in texts[0]
     assert texts[5000] == copy.replace("info@copied.org", "[email]")
     assert all(texts[i] == text for i, text in rows if 100 <= i < 4900)
+
+
+def test_names_of_rare_addresses_are_found_anywhere_in_the_text(spark):
+    pick = random.Random(7)
+    fill = ["green", "table", "river", "window", "stone", "paper", "cloud", "garden"]
+
+    def some(words):
+        return " ".join(pick.choices(fill, k=words))
+
+    rows = [(i, some(20)) for i in range(600)]
+    rows += [(1000, f"Quendolf {some(60)} q@x.org"), (1001, f"Mirabost r@x.org {some(9)}"), (1002, f"{some(9)} r@x.org {some(40)} Mirabost")]
+    texts = {row["doc_id"]: row["text"] for row in sanitised(documents(spark, rows)).collect()}
+    assert all("Quendolf" not in text and "Mirabost" not in text for text in texts.values())
+    assert all(texts[i] == re.sub("Quendolf|Mirabost", "", re.sub("[qr]@x.org", "[email]", text)) for i, text in rows)
