@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form. Each of these values
 is a protected entity. Corpus co-occurrence then measures how strongly a word in the same text reveals
-it: the information, in bits, that the word's presence in a text gives about the entity's. Words
-beyond the threshold are generalised to a placeholder, or removed where they all but name the entity.
+it: the information that the word's presence in a text gives about the entity's, as a part of the
+most that could be given. Words beyond the threshold are generalised to a placeholder, or removed where they all but name the entity.
 """
 
 from __future__ import annotations
@@ -89,20 +89,21 @@ def _words(text: str) -> list[int]:
     return [_hashed(word) for word in {word.lower() for word in WORD.findall(text)}]
 
 
-def revealing_words(docs: DataFrame, found: DataFrame, least_bits: float, least_share: float) -> DataFrame:
+def revealing_words(docs: DataFrame, found: DataFrame, least_part: float, least_share: float) -> DataFrame:
     """Hashes (``word``) of the words whose presence in a text reveals an entity, odd for names.
 
     ``found`` has ``link``, a hash of the text, and the hashed ``entities`` and ``words`` of every
     text with an entity. Every word that shares a text with an entity is scored. Equal texts count
     once. A word known from a single text that several documents share leaves all of them to choose
     from, so its share is divided by their number. A word counts when the entity is in at least
-    ``least_share`` of the word's texts and the word tells at least ``least_bits`` bits about it. One
-    that is never seen without the entity is a name.
+    ``least_share`` of the word's texts and the word tells at least ``least_part`` of the bits that
+    can be told about it, so frequent entities and small tables are treated like all others. An entity
+    in every text has no such bits. A word that is never seen without its entity is a name.
     """
     linked = docs.select("text", F.xxhash64("text").alias("link"))
-    copies = stored(linked.groupBy("link").agg(F.count("*").alias("copies")), "copies")
-    texts = copies.count()
-    weighed = linked.join(copies.where("copies > 1"), "link", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+    copies = stored(linked.groupBy("link").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    texts = docs.count() - (copies.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    weighed = linked.join(copies, "link", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
 
     def scan(texts: list[bytes]) -> tuple:
         return ([_words(_masked(text, patterned_spans(text))) for text in map(bytes.decode, texts)],)
@@ -115,8 +116,9 @@ def revealing_words(docs: DataFrame, found: DataFrame, least_bits: float, least_
     together = pairs.groupBy("entity", "word").count()
     share = F.col("count") / F.when(F.col("word_texts") == 1, F.col("rows")).otherwise(F.col("word_texts"))
     scored = together.join(counts, "word").withColumn("share", share).where(F.col("share") >= least_share).join(entities, "entity")
-    bits = F.log2(F.col("share") * texts / F.col("entity_texts"))
-    return scored.where(bits >= least_bits).groupBy("word").agg(F.max("share").alias("share")).select(
+    most = F.log2(texts / F.col("entity_texts"))
+    revealing = scored.where((most > 0) & (most + F.log2("share") >= least_part * most))
+    return revealing.groupBy("word").agg(F.max("share").alias("share")).select(
         (F.col("word") + (F.col("share") >= 1).cast("long")).alias("word")
     )
 
@@ -131,7 +133,7 @@ def _word_spans(text: str, revealing: np.ndarray) -> list[tuple[int, int, int]]:
     return [(m.start(), kinds[w], m.end()) for m in WORD.finditer(text) if (w := m[0].lower()) in kinds] if kinds else []
 
 
-def personal_spans(docs: DataFrame, least_bits: float = 8.0, least_share: float = 0.5, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def personal_spans(docs: DataFrame, least_part: float = 0.5, least_share: float = 0.5, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of every row of ``docs`` and ``spans``, its personal data as (start, kind, end).
 
     Spans count code points, their ends are exclusive, and ``kind`` indexes :data:`KINDS`. Pattern
@@ -147,7 +149,7 @@ def personal_spans(docs: DataFrame, least_bits: float = 8.0, least_share: float
     linked = docs.select("text", F.xxhash64("text").alias("link"))
     found = map_texts(linked, scan, "entities array<long>, words array<long>", keep=["link"])
     found = stored(found.where(F.size("entities") > 0), "entities")
-    words = stored(revealing_words(docs, found, least_bits, least_share), "words")
+    words = stored(revealing_words(docs, found, least_part, least_share), "words")
     passes = max(1, -(-words.count() // PASS_WORDS))
     result = docs
     for i in range(passes):

@@ -67,3 +67,12 @@ def test_names_of_rare_addresses_are_found_anywhere_in_the_text(spark):
     texts = {row["doc_id"]: row["text"] for row in sanitised(documents(spark, rows)).collect()}
     assert all("Quendolf" not in text and "Mirabost" not in text for text in texts.values())
     assert all(texts[i] == re.sub("Quendolf|Mirabost", "", re.sub("[qr]@x.org", "[email]", text)) for i, text in rows)
+
+
+def test_names_of_frequent_addresses_and_in_small_tables_are_found(spark):
+    pick = random.Random(8)
+    fill = ["green", "table", "river", "window", "stone", "paper", "cloud", "garden"]
+    for size in (12, 900):
+        rows = [(i, " ".join(pick.choices(fill, k=30)) + (f" Zorbina zo@x.org {i}" if i % 3 == 0 else f" {i}")) for i in range(size)]
+        texts = {row["doc_id"]: row["text"] for row in sanitised(documents(spark, rows)).collect()}
+        assert all(texts[i] == text.replace("Zorbina zo@x.org", " [email]") for i, text in rows)
