@@ -1,8 +1,9 @@
-"""Balanced label propagation: equal texts move to common shards while shard sizes stay even.
+"""Even shards that keep equal texts together.
 
-Linked documents repeatedly move to the shard that holds most of their group, as far as that shard
-has room. Documents without links, and linked ones that found no room, then fill every shard up to
-its exact quota. A group larger than a shard is spread over as few shards as the rounds achieve.
+Large groups of equal texts are placed first, each in as few shards as possible. The other groups
+are laid side by side along the room that is left, so that at most one group per shard can be cut.
+Documents without links, and the few rows beyond a shard's end, then fill every shard up to its
+exact quota.
 """
 
 from __future__ import annotations
@@ -12,12 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionkit.llm.tables import join_keys, stored
+from mentionkit.llm.tables import HOT_SHARE, join_keys, stored
 
 #: Rows that one window of the numbering sorts, about.
 RUN_ROWS = 50_000
-#: A shard with less than this part of its capacity free attracts no more groups.
-FULL = 0.1
 
 
 def numbered(rows: DataFrame, by: Sequence[str], total: int) -> DataFrame:
@@ -41,36 +40,67 @@ def _of_shard(values: Sequence[float], shard: Column) -> Column:
     return F.get(F.lit(list(values)), shard)
 
 
-def propagate_labels(linked: DataFrame, shards: int, capacity: float, rounds: int) -> DataFrame:
-    """``linked`` (row, link) with the shard that each row ends in after at most ``rounds`` rounds of moves.
+def _large_places(large: Sequence[tuple[int, int]], free: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """(link, first, end, shard, lead) for runs of the rows of large groups; takes their room from ``free``.
 
-    In each round a group's home is, of the shards with room, the one that holds most of it. Its
-    parts in other shards move there if they are not larger; where the room is short, each row moves
-    with the same chance.
+    A group goes where it fits most closely, or else fills the emptiest shards, so it needs as few as
+    can be. ``lead`` is the room left in the shard before the run is placed.
     """
-    state = stored(linked.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")), "shards")
-    for turn in range(rounds):
-        held = stored(state.groupBy("link", "shard").agg(F.count("*").alias("part")), "parts")
-        load = {row["shard"]: row["n"] for row in held.groupBy("shard").agg(F.sum("part").alias("n")).collect()}
-        room = [max(0.0, capacity - load.get(shard, 0)) for shard in range(shards)]
-        has_room = _of_shard([float(free > FULL * capacity) for free in room], F.col("shard"))
-        best = F.max(F.struct(has_room, "part", F.xxhash64("link", "shard"), "shard")).alias("best")
-        homes = held.groupBy("link").agg(best).select("link", F.col("best.shard").alias("home"), F.col("best.part").alias("core"))
-        moves = held.join(homes, "link").where("shard <> home and part <= core").select("link", "shard", "home", "part")
-        moves = stored(moves, "moves")
-        wishes = {row["home"]: row["n"] for row in moves.groupBy("home").agg(F.sum("part").alias("n")).collect()}
-        chances = [min(1.0, room[shard] / wishes[shard]) if shard in wishes else 0.0 for shard in range(shards)]
-        if not any(chances):
-            break
-        luck = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
-        moved = F.when(luck < _of_shard(chances, F.col("home")), F.col("home")).otherwise(F.col("shard"))
-        moves = moves.withColumnRenamed("part", "count")
-        state = join_keys(state, moves, ["link", "shard"], capacity * shards, "left").select("row", "link", moved.alias("shard"))
-        state = stored(state, "shards")
-    return state
-
-
-def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 12) -> DataFrame:
+    places = []
+    for link, count in sorted(large, key=lambda group: (-group[1], group[0])):
+        first = 0
+        while first < count:
+            fitting = [shard for shard, room in enumerate(free) if room >= count - first]
+            shard = min(fitting, key=free.__getitem__) if fitting else max(range(len(free)), key=free.__getitem__)
+            end = min(count, first + free[shard])
+            places.append((link, first, end, shard, free[shard]))
+            free[shard] -= end - first
+            first = end
+    return places
+
+
+def _line(free: Sequence[int], rows: int) -> list[float]:
+    """Where each shard begins on a line of ``rows`` rows, with equal room spared in all shards that have it."""
+    low, high = 0.0, float(max(free))
+    for _ in range(60):
+        spared = (low + high) / 2
+        low, high = (spared, high) if sum(max(0.0, room - spared) for room in free) >= rows else (low, spared)
+    return [sum(max(0.0, room - low) for room in free[:shard]) for shard in range(len(free))]
+
+
+def group_places(linked: DataFrame, groups: DataFrame, quota: list[int], total: int) -> DataFrame:
+    """``row``, ``shard`` and ``slot`` of the rows of ``linked`` (row, link) that stay with their group.
+
+    ``groups`` has the ``count`` of every link. Rows that exceed a shard's quota are left out; only
+    the last group of a shard can have such rows.
+    """
+    ranked = numbered(linked, ["link"], total)
+    large = groups.where(F.col("count") > total * HOT_SHARE)
+    free = list(quota)
+    runs = _large_places([(row["link"], row["count"]) for row in large.collect()], free)
+    schema = "link long, first long, end long, shard int, lead long"
+    runs = F.broadcast(linked.sparkSession.createDataFrame(runs, schema))
+    slot = _of_shard(quota, F.col("shard")) - F.col("lead") + F.col("number") - F.col("first")
+    placed = ranked.join(runs, "link").where("number >= first and number < end").select("row", "shard", slot.alias("slot"))
+
+    small = groups.where(F.col("count") <= total * HOT_SHARE)
+    small = small.withColumn("run", F.pmod(F.xxhash64("link"), F.lit(max(1, total // RUN_ROWS))))
+    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    sums = small.groupBy("run").agg(F.sum("count").alias("rows"))
+    shifts = sums.select("run", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("shift"))
+    within = F.sum("count").over(Window.partitionBy("run").orderBy("link")) - F.col("count")
+    small = small.withColumn("within", within).join(shifts, "run").withColumn("start", F.col("within") + F.col("shift"))
+    line = _line(free, small.agg(F.sum("count")).first()[0] or 0)
+    shard = F.size(F.filter(F.lit(line), lambda begin: begin <= F.col("start"))) - 1
+    small = stored(small.select("link", "start", shard.alias("shard")), "groups")
+    firsts = {row["shard"]: row["first"] for row in small.groupBy("shard").agg(F.min("start").alias("first")).collect()}
+    leads = [quota[shard] - free[shard] - firsts.get(shard, 0) for shard in range(len(quota))]
+    slot = F.col("start") + F.col("number") + _of_shard(leads, F.col("shard"))
+    others = ranked.join(small, "link").select("row", "shard", slot.alias("slot"))
+    return placed.union(others.where(F.col("slot") < _of_shard(quota, F.col("shard"))))
+
+
+def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """Per row of ``docs``: doc_id, size, text_crc32, law, shard (from 0) and slot (from 0, without gaps).
 
     The law is ``rows``: the shards' row counts differ by one at most. size is the text's UTF-8 bytes
@@ -90,17 +120,15 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 12) -> Data
     total = own.count()
     groups = stored(own.groupBy("link").count().where("count > 1"), "links")
     linked = join_keys(own.select("row", "link"), groups, ["link"], total, "left_semi")
-    linked = propagate_labels(linked, shards, total / shards, rounds)
-    linked = stored(numbered(linked.select("row", "shard"), ["shard"], total), "places")
     quota = [total // shards + (shard < total % shards) for shard in range(shards)]
-    seated = linked.where(F.col("number") < _of_shard(quota, F.col("shard")))
+    seated = stored(group_places(linked, groups, quota, total), "places")
     taken = dict.fromkeys(range(shards), 0) | {row["shard"]: row["count"] for row in seated.groupBy("shard").count().collect()}
     starts = [sum(quota[s] - taken[s] for s in range(shard)) for shard in range(shards)]
     rest = numbered(own.select("row").join(seated, "row", "left_anti").withColumn("all", F.lit(0)), ["all"], total)
     shard = F.size(F.filter(F.lit(starts), lambda start: start <= F.col("number"))) - 1
     rest = rest.withColumn("shard", shard)
     slot = F.col("number") - _of_shard(starts, F.col("shard")) + _of_shard([taken[s] for s in range(shards)], F.col("shard"))
-    places = seated.select("row", "shard", F.col("number").alias("slot")).union(rest.select("row", "shard", slot))
+    places = seated.select("row", "shard", "slot").union(rest.select("row", "shard", slot))
     return own.join(places, "row").select(
         "doc_id",
         "size",

@@ -52,6 +52,18 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert sum(len(own) == 1 for own in shards.values()) >= 0.95 * len(shards)
 
 
+def test_full_shards_cut_few_groups(spark):
+    texts = ["hot"] * 2000 + [f"pair {i // 2}" for i in range(4000)]
+    shards = defaultdict(set)
+    sizes = Counter()
+    for row in sharding.balanced_shards(documents(spark, list(enumerate(texts)))).collect():
+        shards[texts[row["doc_id"]]].add(row["shard"])
+        sizes[row["shard"]] += 1
+    assert set(sizes.values()) == {150} and len(sizes) == 40
+    assert len(shards.pop("hot")) == 14
+    assert sum(len(own) > 1 for own in shards.values()) < 40
+
+
 def test_sketch_estimates(spark):
     words = [f"w{i}" for i in range(3000)]
     rows = [(0, " ".join(words)), (1, " ".join(words[:2000])), (2, " ".join(words[1000:])), (3, ""), (4, "few words only")]
