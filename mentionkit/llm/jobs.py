@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionkit.llm.benchmark_overlap import overlap_report
+from mentionkit.llm.importance import importance_sample
 from mentionkit.llm.languages import identify_languages, learn_languages
 from mentionkit.llm.mixing import mixing_rates
 from mentionkit.llm.personal_data import personal_data_report
@@ -15,7 +16,8 @@ from mentionkit.llm.quality import quality_scores
 from mentionkit.llm.sharding import balanced_shards
 from mentionkit.llm.simhash import near_duplicate_groups
 from mentionkit.llm.token_counts import count_tokens
-from mentionkit.storage import join_path
+from mentionkit.llm.warc import read_archives, write_archives
+from mentionkit.storage import join_path, new_run_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -72,3 +74,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     found = identify_languages(docs, learn_languages(docs.where(~held_out(4, 2))))
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def training_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of the documents whose words resemble the benchmark's."""
+    return importance_sample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), longest=1)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into web archives and list the records read back from them."""
+    archives = write_archives(read(spark, folder, "pages"), new_run_dir(spark, "archives"))
+    return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

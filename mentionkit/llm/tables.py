@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionkit.storage import new_run_dir
@@ -35,3 +35,19 @@ def join_keys(rows: DataFrame, keys: DataFrame, by: Sequence[str], total: float,
     others = rows.join(hot.select(*by), list(by), "left_anti")
     near = rows.join(hot, list(by), "inner" if how == "left" else how)
     return near.unionByName(others.join(keys.where(F.col("count") <= total * HOT_SHARE), list(by), how))
+
+
+def ordered_places(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """``rows`` and ``place``, their position from 0 in the given order within each group of ``by``.
+
+    The rows are cut into sorted runs that are numbered side by side and then shifted, so neither the
+    whole table nor a large group is sorted in one task. Columns of ``by`` must not be null.
+    """
+    cut = rows.repartitionByRange(*map(F.col, by), *order).withColumn("run", F.spark_partition_id())
+    cut = stored(cut, "runs")  # a repeated task must not cut the runs anew
+    before = Window.partitionBy(*by).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = cut.groupBy(*by, "run").count()
+    shifts = sizes.select(*by, "run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift"))
+    within = F.row_number().over(Window.partitionBy(*by, "run").orderBy(*order)) - 1
+    numbered = cut.withColumn("within", within).join(shifts, [*by, "run"])
+    return numbered.withColumn("place", F.col("within") + F.col("shift")).drop("run", "within", "shift")
