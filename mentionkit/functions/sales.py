@@ -14,3 +14,8 @@ def line_amount(price: str = "prod_price", qty: str = "prod_qty") -> Column:
 def exact_amount(price: str = "prod_price", qty: str = "prod_qty") -> Column:
     """The amount as a decimal with six places, whose sums do not depend on the order of the lines."""
     return line_amount(price, qty).cast("decimal(24,6)")
+
+
+def total_amount(amounts: Column | None = None) -> Column:
+    """The sum of the lines' amounts as a double: added as decimals, so it does not depend on the order of the lines."""
+    return F.sum(exact_amount() if amounts is None else amounts).cast("double")

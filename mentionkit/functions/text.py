@@ -11,7 +11,8 @@ from mentionkit.functions import _col
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _INNER_SPACE = r"(?U)\s+"
 # A word is a run of Unicode letters and digits.
-_WORD = r"[\p{L}\p{N}]+"
+WORD_CHARACTER = r"[\p{L}\p{N}]"
+_WORD = WORD_CHARACTER + "+"
 
 
 def strip_space(c) -> Column:
@@ -36,4 +37,9 @@ def journal_key(c) -> Column:
 
 def word_set(c) -> Column:
     """Distinct lower-cased runs of letters and digits of a text."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(_col(c)), F.lit(_WORD), 0))
+    return F.array_distinct(words(F.lower(_col(c))))
+
+
+def words(c) -> Column:
+    """All runs of letters and digits of a text, in order."""
+    return F.regexp_extract_all(_col(c), F.lit(_WORD), 0)

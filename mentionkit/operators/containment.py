@@ -54,13 +54,15 @@ def containment_join(
     gram: int = DEFAULT_GRAM,
     broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
     partitions: int | None = None,
+    position: str | None = None,
 ) -> DataFrame:
     """Inner join of ``docs`` and ``terms`` on "upper(term) is a substring of upper(text)".
 
     Returns every column of both inputs, one row per matching (document row,
     term row) pair; a term occurring several times in a text gives one row.
     NULL texts and NULL terms match nothing. Column names must not collide.
-    ``partitions`` deals ``docs`` out anew first, for a feed stored in too few files.
+    ``partitions`` deals ``docs`` out anew first, for a feed stored in too few files. With
+    ``position``, every occurrence gives a row, and this column says where in the upper-cased text it begins.
     """
     # Repeated dictionary rows are matched once and repeated at the end, so the dictionary table
     # does not grow when the same dictionary is loaded again and again.
@@ -77,7 +79,7 @@ def containment_join(
     ).first()
     if stats["n"] == 0:
         nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in terms.schema.fields]
-        return docs.where(F.lit(False)).select("*", *nothing)
+        return docs.where(F.lit(False)).select("*", *nothing, *([F.lit(0).alias(position)] if position else []))
     # Anchors of one length keep the candidate rows at one per text position; only keys
     # shorter than MIN_ANCHOR characters add their own (short) lengths.
     anchor_len = min(gram, stats["shortest"]) if stats["shortest"] is not None else None
@@ -102,9 +104,13 @@ def containment_join(
     # candidate to keep: this confirms the match and yields each (text, key) pair once.
     # (The test names the key, not the anchor, so the optimizer cannot move it below
     # the join, where it would scan the text once per position.)
-    hits = candidates.where(F.instr(text, F.col(_KEY)) == F.col(_POS))
+    if position:
+        hits = candidates.where(F.substr(text, F.col(_POS), F.length(_KEY)) == F.col(_KEY))
+    else:
+        hits = candidates.where(F.instr(text, F.col(_KEY)) == F.col(_POS))
     copies = F.explode(F.array_repeat(F.lit(1), F.col(_COPIES)))
-    return hits.select(*docs.columns, *terms.columns, copies.alias(_COPIES)).drop(_COPIES)
+    places = [F.col(_POS).alias(position)] if position else []
+    return hits.select(*docs.columns, *terms.columns, *places, copies.alias(_COPIES)).drop(_COPIES)
 
 
 def _positions(prepared: DataFrame, lengths: list[int]) -> DataFrame:

@@ -12,7 +12,7 @@ actions whose plans are never carried forward.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionkit.storage import ensure_checkpoint_dir
@@ -143,3 +143,40 @@ def bipartite_pagerank(
     return left_scores.select(F.col("left").alias("node"), F.lit("left").alias("side"), "score").unionByName(
         right_scores.select(F.col("right").alias("node"), F.lit("right").alias("side"), "score")
     )
+
+
+def _bounded_by_neighbours(arcs: DataFrame, cores: DataFrame, near: str, far: str) -> DataFrame:
+    """Per ``near`` node, the greatest k such that k of its ``far`` neighbours have a ``core`` of at least k.
+
+    Neighbours are first counted per core value, so a node with very many links brings few rows to the window.
+    """
+    values = arcs.join(cores, far).groupBy(near, "core").agg(F.count(F.lit(1)).alias("n"))
+    at_least = F.sum("n").over(Window.partitionBy(near).orderBy(F.desc("core")))
+    return values.select(near, F.least("core", at_least).alias("core")).groupBy(near).agg(F.max("core").cast("int").alias("core"))
+
+
+def bipartite_cores(edges: DataFrame, left_nodes: DataFrame, max_iterations: int = 1000) -> DataFrame:
+    """Core number of every node: the greatest k for which it is in a set of nodes with k neighbours each within the set.
+
+    Instead of peeling the graph node by node, every node starts from its number of neighbours and is lowered to what
+    its neighbours' values allow, right nodes and left nodes in turn, until nothing changes; the values reached are the
+    core numbers. Left nodes without edges have 0. Returns (node, side, core).
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    arcs = edges.select("left", "right").distinct().checkpoint(eager=True)
+    lefts = arcs.groupBy("left").agg(F.count(F.lit(1)).cast("int").alias("core")).checkpoint(eager=True)
+    total = lefts.agg(F.sum("core")).first()[0]
+    for _ in range(max_iterations):
+        rights = _bounded_by_neighbours(arcs, lefts, "right", "left")
+        lefts = _bounded_by_neighbours(arcs, rights, "left", "right").checkpoint(eager=True)
+        # Values only fall, so an unchanged sum means that none has changed.
+        before, total = total, lefts.agg(F.sum("core")).first()[0]
+        if total == before:
+            break
+    else:
+        raise RuntimeError(f"core numbers did not settle in {max_iterations} rounds")
+    rights = _bounded_by_neighbours(arcs, lefts, "right", "left")
+    alone = left_nodes.select("left").distinct().join(lefts, "left", "left").select("left", F.coalesce("core", F.lit(0)).alias("core"))
+    return alone.select(F.col("left").alias("node"), F.lit("left").alias("side"), "core").unionByName(
+        rights.select(F.col("right").alias("node"), F.lit("right").alias("side"), "core")
+    )

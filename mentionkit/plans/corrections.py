@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mentionkit.functions.dates import strict_sale_date
 from mentionkit.functions.sales import exact_amount
-from mentionkit.plans.incremental import BATCH, TRANSACTION_SCHEMA, BatchLog
+from mentionkit.plans.incremental import BATCH, TRANSACTION_SCHEMA, BatchLog, batches_of
 from mentionkit.storage import join_path
 
 TRANSACTION_COLUMNS = ("order_id", "client_id", "prod_id", "prod_price", "prod_qty")
@@ -21,16 +21,16 @@ TRANSACTION_COLUMNS = ("order_id", "client_id", "prod_id", "prod_price", "prod_q
 def deliver_batches(lines: DataFrame, table_dir: str) -> int:
     """Store the batches (``src_file``) of ``lines``, in place of earlier deliveries of the same batches.
 
-    A malformed sale date fails the delivery. Returns the number of the delivery.
+    A malformed sale date or a line without ``src_file`` fails the delivery. Returns the number of the delivery.
     """
+    names = batches_of(lines)
     log = BatchLog(lines.sparkSession, join_path(table_dir, "_deliveries"))
     step = log.next_step()
     path = join_path(table_dir, "data", f"step={step}")
     rows = lines.select(strict_sale_date("date").alias("date"), *TRANSACTION_COLUMNS, F.col("src_file").alias(BATCH))
     rows.write.mode("overwrite").partitionBy(BATCH).parquet(path)
-    names = [row["src_file"] for row in lines.select("src_file").distinct().collect()]  # one row per file
     if names:
-        log.record(names, step)
+        log.record(sorted(names), step)
     return step
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionkit.operators.graph import bipartite_components, bipartite_pagerank
+from mentionkit.operators.graph import bipartite_components, bipartite_cores, bipartite_pagerank
 from mentionkit.plans.mentions import journal_edges
 from mentionkit.storage import ensure_checkpoint_dir
 
@@ -42,3 +42,9 @@ def drug_journal_pagerank(drug_terms: DataFrame, pubmed_raw: DataFrame, trial_ra
     links, drugs = _bipartite(drug_terms, pubmed_raw, trial_raw)
     ranks = bipartite_pagerank(links, drugs)
     return ranks.select("node", _kind().alias("kind"), "score")
+
+
+def drug_journal_cores(drug_terms: DataFrame, pubmed_raw: DataFrame, trial_raw: DataFrame) -> DataFrame:
+    """Core number of each drug and journal node: how deep it sits in the densely linked part of the graph."""
+    links, drugs = _bipartite(drug_terms, pubmed_raw, trial_raw)
+    return bipartite_cores(links, drugs).select("node", _kind().alias("kind"), "core")

@@ -2,7 +2,7 @@
 
 Batches are the values of the feed's ``src_file`` column, taken in ascending
 name order. Batches not seen before are first laid out by batch in one pass (a
-landing area), so each step reads only its own batch. A batch is written to its own folder
+landing area), so each step reads only its own batch. A batch is written to its step's folder
 with overwrite, then recorded in a commit log; a stop between the two leaves the
 batch unrecorded, and the next run simply rewrites that folder. Readers only
 see batches the log lists, so no batch is ever lost, half-visible or doubled.
@@ -57,6 +57,14 @@ class BatchLog:
         entry.coalesce(1).write.mode("append").parquet(self.path)
 
 
+def batches_of(feed: DataFrame, batch_col: str = "src_file") -> set[str]:
+    """The batch names of a feed, one short text per batch file; a line without one fails, as no log could tell it was loaded."""
+    names = {row[0] for row in feed.select(batch_col).distinct().collect()}
+    if names & {None, ""}:
+        raise ValueError(f"some lines have no batch name in {batch_col}; nothing was loaded")
+    return names
+
+
 def land_batches(feed: DataFrame, path: str, batch_col: str = "src_file") -> DataFrame:
     """Lay the feed's not-yet-landed batches out by batch, in one pass; return the landing area.
 
@@ -67,7 +75,7 @@ def land_batches(feed: DataFrame, path: str, batch_col: str = "src_file") -> Dat
     spark = feed.sparkSession
     log = BatchLog(spark, join_path(path, "_landed"))
     landed = log.names()
-    missing = sorted({r[0] for r in feed.select(batch_col).distinct().collect()} - landed)
+    missing = sorted(batches_of(feed, batch_col) - landed)
     if missing:
         step = log.next_step()
         new = feed.where(F.col(batch_col).isin(missing)) if landed else feed
@@ -109,8 +117,8 @@ def incremental_transaction_load(spark: SparkSession, shop_txn: DataFrame, table
     for name in pending:
         if name in bad:
             continue
-        batch = landing.where(F.col(BATCH) == name)
-        transactions(batch).write.mode("overwrite").parquet(join_path(data, f"{BATCH}={name}"))
+        batch = transactions(landing.where(F.col(BATCH) == name)).withColumn(BATCH, F.lit(name))
+        batch.write.mode("overwrite").partitionBy(BATCH).parquet(join_path(data, f"step={step}"))
         log.record([name], step)
         step += 1
     if bad:
@@ -121,12 +129,13 @@ def incremental_transaction_load(spark: SparkSession, shop_txn: DataFrame, table
 
 def committed_transactions(spark: SparkSession, table_dir: str) -> DataFrame:
     """The transaction table as the commit log defines it."""
-    log = BatchLog(spark, join_path(table_dir, "_commits")).committed().select(BATCH)
+    log = BatchLog(spark, join_path(table_dir, "_commits")).committed()
     data = join_path(table_dir, "data")
     if not dataset_exists(spark, data):
         return spark.createDataFrame([], TRANSACTION_SCHEMA)
     # The log has one row per batch file.
-    table = spark.read.schema(f"{TRANSACTION_SCHEMA}, {BATCH} string").parquet(data).join(F.broadcast(log), BATCH, "left_semi")
+    table = spark.read.schema(f"{TRANSACTION_SCHEMA}, {BATCH} string, step long").parquet(data)
+    table = table.join(F.broadcast(log), [BATCH, "step"], "left_semi")
     return table.select("date", "order_id", "client_id", "prod_id", "prod_price", "prod_qty")
 
 

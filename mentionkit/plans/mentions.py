@@ -14,7 +14,7 @@ matched in a single pass when the edge sets are needed together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionkit.operators.containment import containment_join
@@ -36,10 +36,14 @@ def _required_code(c: str = "drug_atccode") -> Column:
     return F.coalesce(F.col(c), F.raise_error(message)).alias(c)
 
 
+def match_partitions(spark: SparkSession) -> int | None:
+    return int(spark.conf.get(MATCH_PARTITIONS, "0")) or None
+
+
 def _match(docs: DataFrame, drug_terms: DataFrame, text_col: str) -> DataFrame:
     """Match documents against the dictionary, dealt out as the session's MATCH_PARTITIONS setting says."""
-    partitions = int(docs.sparkSession.conf.get(MATCH_PARTITIONS, "0"))
-    return containment_join(docs, drug_rows(drug_terms), text_col, "drug_name", partitions=partitions or None)
+    partitions = match_partitions(docs.sparkSession)
+    return containment_join(docs, drug_rows(drug_terms), text_col, "drug_name", partitions=partitions)
 
 
 def publication_edges(drug_terms: DataFrame, pubmed_raw: DataFrame) -> DataFrame:

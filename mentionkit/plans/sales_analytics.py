@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mentionkit.functions.arrays import pairs
 from mentionkit.functions.dates import month_start
+from mentionkit.functions.sales import exact_amount, total_amount
 from mentionkit.operators.broadcast import bounded_broadcast
 from mentionkit.operators.calendar import date_spine
 from mentionkit.plans.sales import amounts_by_day, daily_revenue, sales_lines
@@ -44,7 +45,7 @@ def unknown_product_lines(shop_txn: DataFrame, nomenclature: DataFrame) -> DataF
     """Products sold but absent from the catalogue (NULL product included), with lines and revenue."""
     known = bounded_broadcast(nomenclature.select("product_id").distinct())
     orphans = sales_lines(shop_txn).join(known, F.col("prod_id") == F.col("product_id"), "left_anti")
-    return orphans.groupBy("prod_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue"))
+    return orphans.groupBy("prod_id").agg(F.count(F.lit(1)).alias("lines"), total_amount().alias("revenue"))
 
 
 def catalog_conflicts(nomenclature: DataFrame) -> DataFrame:
@@ -102,16 +103,17 @@ def client_share_monthly(shop_txn: DataFrame) -> DataFrame:
         F.col("client_id").isNotNull() & F.col("sale_date").isNotNull()
     )
     per_client = lines.groupBy(month_start("sale_date").alias("month"), "client_id").agg(
-        F.sum("amount").alias("revenue")
+        F.sum(exact_amount()).alias("revenue")
     )
     best = F.max(F.struct(F.col("revenue"), (-F.col("client_id")).alias("neg_client")))
-    per_month = per_client.groupBy("month").agg(best.alias("best"), F.sum("revenue").alias("total_revenue"))
+    per_month = per_client.groupBy("month").agg(best.alias("best"), F.sum("revenue").cast("double").alias("total_revenue"))
+    top = F.col("best.revenue").cast("double")
     return per_month.select(
         "month",
         (-F.col("best.neg_client")).alias("top_client"),
-        F.col("best.revenue").alias("top_revenue"),
+        top.alias("top_revenue"),
         "total_revenue",
-        F.when(F.col("total_revenue") != 0, F.col("best.revenue") / F.col("total_revenue")).alias("share"),
+        F.when(F.col("total_revenue") != 0, top / F.col("total_revenue")).alias("share"),
     )
 
 
@@ -121,14 +123,14 @@ def monthly_revenue_by_type(shop_txn: DataFrame, nomenclature: DataFrame) -> Dat
     cat = bounded_broadcast(nomenclature.select("product_id", "product_type"))
     paired = lines.join(cat, F.col("prod_id") == F.col("product_id"), "left")
     return paired.groupBy(month_start("sale_date").alias("month"), "product_type").agg(
-        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("lines")
+        total_amount().alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
 
 
 def client_revenue_totals(shop_txn: DataFrame) -> DataFrame:
     """Revenue, distinct orders and lines per client over all lines."""
     return sales_lines(shop_txn).groupBy("client_id").agg(
-        F.sum("amount").alias("revenue"),
+        total_amount().alias("revenue"),
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -141,11 +143,11 @@ def top_clients_by_revenue(shop_txn: DataFrame, top: int = 100) -> DataFrame:
     rows and only those meet in the final merge.
     """
     totals = sales_lines(shop_txn).where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
-        F.sum("amount").alias("revenue")
+        F.sum(exact_amount()).alias("revenue")
     )
     best = totals.where(F.col("revenue").isNotNull()).orderBy(F.desc("revenue"), F.asc("client_id")).limit(top)
     rank = F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("client_id")))
-    return best.select(rank.alias("rank"), "client_id", "revenue")
+    return best.select(rank.alias("rank"), "client_id", F.col("revenue").cast("double").alias("revenue"))
 
 
 def cumulative_daily_revenue(shop_txn: DataFrame, start=SERIES_START) -> DataFrame:
@@ -172,8 +174,8 @@ def revenue_year_over_year(shop_txn: DataFrame, base_year: int = 2019, year: int
     lines = sales_lines(shop_txn).where(F.year("sale_date").isin(base_year, year))
     before, now = f"revenue_{base_year}", f"revenue_{year}"
     by_month = lines.groupBy(F.month("sale_date").alias("month")).agg(
-        F.sum(F.when(F.year("sale_date") == base_year, F.col("amount"))).alias(before),
-        F.sum(F.when(F.year("sale_date") == year, F.col("amount"))).alias(now),
+        total_amount(F.when(F.year("sale_date") == base_year, exact_amount())).alias(before),
+        total_amount(F.when(F.year("sale_date") == year, exact_amount())).alias(now),
     )
     months = shop_txn.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
     joined = months.join(F.broadcast(by_month), "month", "left")  # at most 12 rows
@@ -209,7 +211,7 @@ def client_rfm(shop_txn: DataFrame, as_of=dt.date(2021, 1, 1)) -> DataFrame:
     grouped = lines.groupBy("client_id").agg(
         F.max("sale_date").alias("last_date"),
         F.countDistinct("order_id").alias("frequency"),
-        F.sum("amount").alias("monetary"),
+        total_amount().alias("monetary"),
     )
     return grouped.select(
         "client_id",
@@ -238,7 +240,7 @@ def order_totals(shop_txn: DataFrame) -> DataFrame:
     return sales_lines(shop_txn).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("prod_id").alias("products"),
-        F.sum("amount").alias("amount"),
+        total_amount().alias("amount"),
     )
 
 
@@ -318,3 +320,54 @@ def daily_revenue_forecast(shop_txn: DataFrame, horizon: int = 28, history_weeks
     return future.join(F.broadcast(by_weekday), "weekday").select(  # 7 rows
         "date", "weekday", forecast.alias("forecast"), "basis_days"
     )
+
+
+def revenue_subtotals(shop_txn: DataFrame, nomenclature: DataFrame) -> DataFrame:
+    """Revenue, lines and distinct clients by month and product type, with subtotals of each and a total.
+
+    ``level`` names what a row covers: month_type, month, type or total; it tells a subtotal from lines without a
+    type, which both have a NULL ``product_type``. Lines are paired with types as in
+    :func:`monthly_revenue_by_type` and summed per month, type and client before the subtotals are taken.
+    """
+    lines = sales_lines(shop_txn).where(F.col("sale_date").isNotNull())
+    cat = bounded_broadcast(nomenclature.select("product_id", "product_type"))
+    paired = lines.join(cat, F.col("prod_id") == F.col("product_id"), "left")
+    sums = paired.groupBy(month_start("sale_date").alias("month"), "product_type", "client_id").agg(
+        F.sum(exact_amount()).alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+    levels = F.element_at(F.lit(["month_type", "month", "type", "total"]), F.grouping_id().cast("int") + 1)
+    return (
+        sums.cube("month", "product_type")
+        .agg(
+            levels.alias("level"),
+            F.sum("revenue").cast("double").alias("revenue"),
+            F.sum("lines").alias("lines"),
+            F.countDistinct("client_id").alias("clients"),
+        )
+        .where("lines > 0")  # without any line there is no total either
+        .select("level", "month", "product_type", "revenue", "lines", "clients")
+    )
+
+
+def client_buying_spells(shop_txn: DataFrame, longest_pause: int = 30) -> DataFrame:
+    """Spells of steady buying per client: purchases at most ``longest_pause`` days apart belong together.
+
+    Returns and repeated lines are purchases too; lines without client or readable date are none.
+    ``pause_days`` is the time since the client's previous spell. Spells are found over one row per client and
+    day, so a client with a large share of all lines does not fill a task.
+    """
+    lines = sales_lines(shop_txn).where("client_id is not null and sale_date is not null")
+    orders = lines.groupBy("client_id", "sale_date", "order_id").agg(F.sum(exact_amount()).alias("revenue"))
+    order = Window.partitionBy("client_id").orderBy("sale_date")
+    pause = F.datediff("sale_date", F.lag("sale_date").over(order))
+    days = lines.select("client_id", "sale_date").distinct().withColumn("pause", pause)
+    begins = F.when(F.col("pause").isNull() | (F.col("pause") > longest_pause), F.struct("sale_date", "pause"))
+    days = days.select("client_id", "sale_date", F.last(begins, ignorenulls=True).over(order).alias("spell"))
+    spells = orders.join(days, ["client_id", "sale_date"]).groupBy("client_id", "spell").agg(
+        F.max("sale_date").alias("spell_end"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("revenue").cast("double").alias("revenue"),
+    )
+    return spells.select(
+        "client_id", F.col("spell.sale_date").alias("spell_start"), "spell_end", "orders", "revenue", F.col("spell.pause").alias("pause_days")
+    )

@@ -1,7 +1,7 @@
 """Reports over a folder of raw tables.
 
 Each function takes a SparkSession and the folder holding the raw tables
-(``drug_terms``, ``pubmed_raw``, ``trial_raw``, ``nomenclature``, ``shop_txn``,
+(``drug_terms``, ``pubmed_raw``, ``trial_raw``, ``nomenclature``, ``shop_txn``, ``price_list``,
 one Parquet dataset each) and returns the report as a lazy DataFrame. The
 DataFrame-level functions they call live in :mod:`mentionkit.plans`.
 """
@@ -14,9 +14,11 @@ from mentionkit.operators.similarity import near_duplicate_pairs
 from mentionkit.plans import document_reports as docs
 from mentionkit.plans import graph_reports as gr
 from mentionkit.plans import journal_reports as jr
+from mentionkit.plans import mention_words as words
 from mentionkit.plans import mention_reports as mr
 from mentionkit.plans import mentions as m
 from mentionkit.plans import order_reports as orders
+from mentionkit.plans import prices
 from mentionkit.plans import sales as s
 from mentionkit.plans import sales_analytics as sa
 from mentionkit.sources import tables as t
@@ -264,3 +266,28 @@ def client_basket_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def client_product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return orders.client_product_recommendations(t.shop_txn(spark, root), t.nomenclature(spark, root))
+
+
+def mention_context_words(spark: SparkSession, root: str) -> DataFrame:
+    drugs, pubmed, trials = _feeds(spark, root)
+    return words.mention_context_words(drugs, words.titles(pubmed, trials))
+
+
+def catalogue_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return prices.catalogue_price_changes(t.price_list(spark, root))
+
+
+def revenue_at_list_price(spark: SparkSession, root: str) -> DataFrame:
+    return prices.revenue_at_list_price(t.shop_txn(spark, root), t.price_list(spark, root))
+
+
+def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    return sa.revenue_subtotals(t.shop_txn(spark, root), t.nomenclature(spark, root))
+
+
+def client_buying_spells(spark: SparkSession, root: str) -> DataFrame:
+    return sa.client_buying_spells(t.shop_txn(spark, root))
+
+
+def drug_journal_cores(spark: SparkSession, root: str) -> DataFrame:
+    return gr.drug_journal_cores(*_feeds(spark, root))

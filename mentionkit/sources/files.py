@@ -7,7 +7,9 @@ spelling, date format, failure on malformed input, write modes).
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,23 +36,33 @@ def read_csv(
 
     ``null_value`` is the text that stands for NULL. With the default (empty),
     empty fields are NULL; files that spell NULL another way (such as ``\\N``)
-    keep empty strings as empty strings.
+    keep empty strings as empty strings. Quoted values may hold line breaks.
 
-    With a schema, each file's header must name the schema's columns in order
-    (``enforceSchema=False``), so batches whose headers differ are rejected
-    instead of having their columns silently swapped. A missing path fails.
+    With a schema, columns are found by their names, in whatever order each path has them; a path
+    that names other columns is rejected. Paths with equal headers are read together. A missing path fails.
     """
-    reader = (
-        spark.read.option("header", header)
-        .option("sep", sep)
-        .option("quote", quote)
-        .option("escape", escape)
-        .option("nullValue", null_value)
-        .option("mode", "FAILFAST")
-    )
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    options = {
+        "header": header, "sep": sep, "quote": quote, "escape": escape, "nullValue": null_value, "multiLine": True, "mode": "FAILFAST",
+    }
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    reader = spark.read.options(**options)
+    if schema is None:
+        return reader.csv(paths)
+    schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    if not header:
+        return reader.schema(schema).csv(paths)
+    by_header = defaultdict(list)
+    for path in paths:
+        by_header[tuple(reader.csv(path).columns)].append(path)
+    parts = []
+    for names, files in by_header.items():
+        if sorted(names) != sorted(schema.names):
+            raise ValueError(f"{files[0]} has the columns {', '.join(names)} instead of {', '.join(schema.names)}")
+        ordered = StructType([schema[name] for name in names])
+        # Each file of a folder is held to the header found first.
+        rows = spark.read.options(**options).schema(ordered).option("enforceSchema", False).csv(files)
+        parts.append(rows.select(*(f"`{name}`" for name in schema.names)))
+    return reduce(DataFrame.union, parts)
 
 
 def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -125,7 +137,7 @@ def convert_csv_to_parquet(
 ) -> DataFrame:
     """Read header CSV batches bound by column name and write them as a new Parquet dataset.
 
-    Fails if ``dest`` exists or if a batch's header does not name the schema's columns.
+    Fails if ``dest`` exists or if a batch's header names other columns than the schema.
     """
     return write_new_dataset(read_csv(spark, sources, schema, **csv_options), dest)
 
@@ -153,6 +165,7 @@ def convert_inferred(
         .option("nullValue", null_value)
         .option("inferSchema", True)
         .option("samplingRatio", 1.0)
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(source)
     )

@@ -1,4 +1,4 @@
-"""The five raw input tables, read with declared schemas.
+"""The six raw input tables, read with declared schemas.
 
 Declaring the schema skips inference and keeps types stable: ids, codes and
 dates stay text until a job parses them on purpose.
@@ -19,6 +19,7 @@ RAW_SCHEMAS = {
         "order_id bigint, date string, prod_price double, prod_qty double, "
         "client_id bigint, prod_id bigint, src_file string"
     ),
+    "price_list": "product_id bigint, unit_price double, src_file string",
 }
 
 
@@ -49,3 +50,7 @@ def nomenclature(spark: SparkSession, root: str) -> DataFrame:
 
 def shop_txn(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "shop_txn")
+
+
+def price_list(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "price_list")

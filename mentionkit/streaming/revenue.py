@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionkit.functions.sales import total_amount
 from mentionkit.plans.sales import sales_lines
 from mentionkit.storage import join_path
 from mentionkit.streaming.common import KeyedResultTable, read_batch_stream, run_to_completion
@@ -15,7 +16,7 @@ RESULT_SCHEMA = "date date, revenue double, lines bigint"
 def _daily(lines: DataFrame) -> DataFrame:
     dated = sales_lines(lines).where(F.col("sale_date").isNotNull())
     return dated.groupBy(F.col("sale_date").alias("date")).agg(
-        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("lines")
+        total_amount().alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
 
 
@@ -57,7 +58,7 @@ def stream_daily_revenue_watermarked(
     )
     timed = lines.withColumn("event_time", F.col("sale_date").cast("timestamp")).withWatermark("event_time", delay)
     daily = timed.groupBy("event_time").agg(
-        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("lines")
+        total_amount().alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
     updates = daily.select(F.to_date("event_time").alias("date"), "revenue", "lines")
     writer = (

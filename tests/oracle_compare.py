@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("drug_terms", "pubmed_raw", "trial_raw", "nomenclature", "shop_txn")
+TABLES = ("drug_terms", "pubmed_raw", "trial_raw", "nomenclature", "shop_txn", "price_list")
 
 
 def duckdb_rows(sql: str, folder: str):

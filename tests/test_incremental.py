@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mentionkit import reports
-from mentionkit.plans import incremental, quality
+from mentionkit.plans import corrections, incremental, quality
 from mentionkit.sources import tables as t
 from tests.fixtures import SALES, write_tables
 
@@ -39,7 +39,8 @@ def test_half_landed_batch_with_a_numeric_name_is_landed_again(spark, scratch):
     assert incremental.incremental_transaction_load(spark, lines, table).count() == 10
     # A run that stopped between the data write and its log entry writes the batch again.
     more = lines.union(lines.withColumn("src_file", F.lit("20190701")))
-    lines.where("order_id < 3").drop("src_file").write.parquet(table + "/data/batch=20190701")
+    part = incremental.transactions(lines.where("order_id < 3"))
+    part.withColumn("batch", F.lit("20190701")).write.partitionBy("batch").parquet(table + "/data/step=1")
     assert incremental.incremental_transaction_load(spark, more, table).count() == 20
 
 
@@ -139,3 +140,27 @@ def test_an_unfinished_step_is_not_read(spark, scratch):
     half = spark.createDataFrame([(5, "half", None, None, "pubmed_2019_02.csv")], incremental.KEYED_SCHEMA)
     incremental.write_parts(half, "id", scratch + "/a/versions/step=1")
     assert [r.title for r in incremental.keyed_publications(spark, scratch + "/a").collect()] == ["old"]
+
+
+ODD_NAMES = ["sales%202019.csv", "a=b", "with space.csv", "slash/colon:.csv", "été"]
+
+
+def test_batches_of_any_name_are_loaded(spark, scratch):
+    rows = [(i, "01-06-2019", 1.0, 1.0, i, 1, name) for i, name in enumerate(ODD_NAMES)]
+    lines = t.shop_txn(spark, write_tables(spark, scratch + "/t", shop_txn=rows))
+    loaded = incremental.incremental_transaction_load(spark, lines, scratch + "/a")
+    assert sorted(row["order_id"] for row in loaded.collect()) == [0, 1, 2, 3, 4]
+    corrections.deliver_batches(lines, scratch + "/b")
+    corrections.deliver_batches(lines.where("order_id < 3"), scratch + "/b")
+    delivered = corrections.delivered_transactions(spark, scratch + "/b")
+    assert sorted(row["order_id"] for row in delivered.collect()) == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("name", [None, ""])
+def test_lines_without_a_batch_name_fail_the_load(spark, scratch, name):
+    rows = [(1, "01-06-2019", 1.0, 1.0, 1, 1, "a.csv"), (2, "01-06-2019", 1.0, 1.0, 1, 1, name)]
+    lines = t.shop_txn(spark, write_tables(spark, scratch + "/t", shop_txn=rows))
+    with pytest.raises(ValueError, match="no batch name"):
+        incremental.incremental_transaction_load(spark, lines, scratch + "/a")
+    with pytest.raises(ValueError, match="no batch name"):
+        corrections.deliver_batches(lines, scratch + "/b")

@@ -30,10 +30,24 @@ def test_batches_read_as_one_table_keeping_duplicates(spark, scratch):
     assert len(rows) == 3 and rows[-1] == ("NCT2", "T2, with comma", None, "J", "f2")
 
 
-def test_mismatched_header_is_rejected(spark, scratch):
+def test_headers_bind_by_name_and_other_columns_are_rejected(spark, scratch):
     _write(f"{scratch}/a/1.csv", "scientific_title,id,date,journal,src_file\nT1,NCT1,d,J,f1\n")
-    with pytest.raises(Exception):
-        convert_csv_to_parquet(spark, [f"{scratch}/a"], f"{scratch}/out", SCHEMA)
+    _write(f"{scratch}/b/2.csv", "id,scientific_title,date,journal,src_file\nNCT2,T2,d,J,f2\n")
+    out = convert_csv_to_parquet(spark, [f"{scratch}/a", f"{scratch}/b"], f"{scratch}/out", SCHEMA)
+    assert sorted(map(tuple, out.collect())) == [("NCT1", "T1", "d", "J", "f1"), ("NCT2", "T2", "d", "J", "f2")]
+    _write(f"{scratch}/c/3.csv", "id,title,date,journal,src_file\nNCT3,T3,d,J,f3\n")
+    with pytest.raises(ValueError, match="title"):
+        convert_csv_to_parquet(spark, [f"{scratch}/a", f"{scratch}/c"], f"{scratch}/out2", SCHEMA)
+
+
+def test_line_breaks_inside_values_survive(spark, scratch):
+    # Made-up title with line breaks of both kinds.
+    _write(f"{scratch}/a/1.csv", 'id,scientific_title,date,journal,src_file\nNCT1,"two\nlines\r\nmore",d,J,f1\nNCT2,T2,d,J,f1\n')
+    out = convert_csv_to_parquet(spark, [f"{scratch}/a"], f"{scratch}/out", SCHEMA)
+    assert sorted(row["scientific_title"] for row in out.collect()) == ["T2", "two\nlines\r\nmore"]
+    _write(f"{scratch}/b/2.csv", 'n,text\n1,"two\nlines"\n2.5,x\n')
+    inferred = convert_inferred(spark, f"{scratch}/b", f"{scratch}/out2")
+    assert sorted(map(tuple, inferred.collect())) == [(1.0, "two\nlines"), (2.5, "x")]
 
 
 def test_existing_destination_is_refused(spark, scratch):
