@@ -4,17 +4,22 @@ E-mail addresses, IP addresses, card and phone numbers are found by their form.
 is a protected entity. Corpus co-occurrence then measures how strongly a word in the same text reveals
 it: the information that the word's presence in a text gives about the entity's, as a part of the
 most that could be given. Words beyond the threshold are generalised to a placeholder, or removed where they all but name the entity.
+
+Most words are rare, so a rare word shares its few texts with an entity by chance alone. It only counts
+with evidence from the whole corpus: words as rare must stand at that distance from protected values clearly more
+often than in texts without any, or the word must meet the entity in several different surroundings.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionkit.llm.tables import stored
@@ -29,10 +34,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]")
-WORD = re.compile(r"[^\W\d_]{3,}")
+WORD = re.compile(r"[^\W\d_]+")
+#: Different surroundings in which a word must meet an entity to count without other evidence.
+SURROUNDINGS = 3
 #: Revealing words sent to the workers at once, 8 bytes each; more of them take several passes.
 PASS_WORDS = 20_000_000
 SPANS = "array<struct<start: long, kind: int, end: long>>"
+PLACED = "array<struct<word: long, place: int, context: long>>"
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -81,41 +89,110 @@ def _masked(text: str, spans: list[tuple[int, int, int]]) -> str:
 
 
 def _hashed(value: str) -> int:
-    """An even number of 63 bits; a revealing word's last bit tells whether it is a name."""
+    """An even number of 63 bits; the last bit of a word is free for a mark."""
     return xxhash.xxh64_intdigest(value) >> 2 << 1
 
 
 def _words(text: str) -> list[int]:
-    return [_hashed(word) for word in {word.lower() for word in WORD.findall(text)}]
+    """The different words of a text, odd if one of their occurrences begins with a capital."""
+    found = set(WORD.findall(text))
+    capital = {word.lower() for word in found if word[0].isupper()}
+    return [_hashed(word) + (word in capital) for word in {word.lower() for word in found}]
+
+
+def _distance(words: int) -> int:
+    """1 to 4 exactly, then in doubling steps."""
+    return words if words <= 4 else words.bit_length() + 2
+
+
+def _placed_words(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """(word, place, context) of the different words of a text with protected values.
+
+    ``place`` is the distance to the nearest value, negative before it; ``context`` is a hash of the two words beside it.
+    """
+    found = list(WORD.finditer(_masked(text, spans)))
+    lower = ["", *(match[0].lower() for match in found), ""]
+    starts = [match.start() for match in found]
+    values = sorted({bisect_left(starts, start) for start, _, _ in spans})  # words before each value
+    capital, nearest = set(), {}
+    for i, match in enumerate(found):
+        word = lower[i + 1]
+        if match[0][0].isupper():
+            capital.add(word)
+        j = bisect_left(values, i + 1)
+        ahead = values[j] - i if j < len(values) else len(found) + 1
+        behind = i + 1 - values[j - 1] if j else len(found) + 1
+        if word not in nearest or min(ahead, behind) < nearest[word][0]:
+            place = -_distance(ahead) if ahead <= behind else _distance(behind)
+            nearest[word] = (min(ahead, behind), place, i)
+    return [
+        (_hashed(word) + (word in capital), place, _hashed(f"{lower[i]} {lower[i + 2]}")) for word, (_, place, i) in nearest.items()
+    ]
+
+
+def _rarity(texts: str) -> Column:
+    return F.floor(F.log2(texts)).cast("int").alias("rarity")
 
 
 def revealing_words(docs: DataFrame, found: DataFrame, least_part: float, least_share: float) -> DataFrame:
     """Hashes (``word``) of the words whose presence in a text reveals an entity, odd for names.
 
-    ``found`` has ``link``, a hash of the text, and the hashed ``entities`` and ``words`` of every
-    text with an entity. Every word that shares a text with an entity is scored. Equal texts count
-    once. A word known from a single text that several documents share leaves all of them to choose
-    from, so its share is divided by their number. A word counts when the entity is in at least
-    ``least_share`` of the word's texts and the word tells at least ``least_part`` of the bits that
-    can be told about it, so frequent entities and small tables are treated like all others. An entity
-    in every text has no such bits. A word that is never seen without its entity is a name.
+    ``found`` has ``link``, a hash of the text, and the ``entities`` and placed ``words`` of every text with an
+    entity. Of these, equal texts count once; texts without entities count as often as they occur. A word known from
+    a single text that several documents share leaves all of them to choose from, so its share is divided by their
+    number. A word counts when the entity is in at least ``least_share`` of the word's texts, the word tells at least
+    ``least_part`` of the bits that can be told about the entity, and its meeting with the entity is no chance: see the
+    module's text. An entity in every text has no such bits. A word that is never seen without its entity is a name.
     """
-    linked = docs.select("text", F.xxhash64("text").alias("link"))
-    copies = stored(linked.groupBy("link").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
-    texts = docs.count() - (copies.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
-    weighed = linked.join(copies, "link", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+    texts = docs.count()
+    bare, capital = F.col("word").bitwiseAND(-2).alias("word"), F.col("word").bitwiseAND(1)
 
     def scan(texts: list[bytes]) -> tuple:
         return ([_words(_masked(text, patterned_spans(text))) for text in map(bytes.decode, texts)],)
 
-    present = map_texts(weighed, scan, "words array<long>", keep=["copies"]).select("copies", F.explode("words").alias("word"))
-    counts = present.groupBy("word").agg(F.round(F.sum(1 / F.col("copies"))).alias("word_texts"), F.count("*").alias("rows"))
-    once = found.dropDuplicates(["link"])
+    present = map_texts(docs, scan, "words array<long>", keep=[]).select(F.explode("words").alias("word"))
+    counts = present.groupBy(bare).agg(F.count("*").alias("rows"), F.sum(capital).alias("capitals"))
+
+    copies = found.groupBy("link").agg(F.count("*").alias("copies"))
+    once = stored(found.dropDuplicates(["link"]).join(copies, "link"), "entity_texts")
+    placed = once.select("entities", "copies", F.explode("words").alias("at")).select("entities", "copies", "at.*")
+    placed = placed.select("entities", "copies", bare, capital.alias("capital"), "place", "context")
+    met = placed.groupBy("word").agg(
+        F.count("*").alias("met"), F.sum("copies").alias("met_rows"), F.sum(F.col("copies") * F.col("capital")).alias("met_capitals")
+    )
+    joined = counts.join(met, "word", "left").fillna(0, ["met", "met_rows", "met_capitals"])
+    apart = F.col("rows") - F.col("met_rows")
+    joined = stored(joined.withColumns({"apart": apart, "word_texts": apart + F.col("met")}), "word_texts")
+
+    # How common words of each rarity are in texts without entities, and at each distance from one.
+    without = joined.groupBy(_rarity("word_texts")).agg(
+        F.sum("apart").alias("all"), F.sum(F.col("capitals") - F.col("met_capitals")).alias("capitals")
+    )
+    without = without.select("rarity", F.explode(F.array(
+        F.struct(F.lit(1).cast("long").alias("capital"), F.col("capitals").alias("usual")),
+        F.struct(F.lit(0).cast("long").alias("capital"), (F.col("all") - F.col("capitals")).alias("usual")),
+    )).alias("c")).select("rarity", "c.*")
+    candidates = placed.join(joined.where("met > 0").select("word", "word_texts", "met", "met_rows", "apart"), "word")
+    candidates = candidates.withColumn("rarity", _rarity("word_texts"))
+    near = candidates.groupBy("rarity", "capital", "place").agg(F.count("*").alias("here"))
+    every = Window.partitionBy()
+    usual = F.broadcast(without.withColumn("usual_share", (F.col("usual") + 1) / (F.sum("usual").over(every) + 1)).drop("usual"))
+    here_share = F.col("here") / F.sum("here").over(Window.partitionBy("place"))
+    linked = near.withColumn("here_share", here_share).join(usual, ["rarity", "capital"])
+    linked = linked.select("rarity", "capital", "place", (1 - F.col("usual_share") / F.col("here_share")).alias("linked"))
+
+    # Most words are also common apart from entities and drop out before they are paired with any.
+    likely = candidates.where(F.col("met") >= F.col("word_texts") * least_share).join(F.broadcast(linked), ["rarity", "capital", "place"])
+    pairs = likely.withColumn("entity", F.explode("entities")).groupBy("entity", "word").agg(
+        F.count("*").alias("together"),
+        F.size(F.collect_set(F.pmod("context", F.lit(64)))).alias("surroundings"),
+        F.max("linked").alias("linked"),
+        F.first(F.when((F.col("apart") == 0) & (F.col("met") == 1), F.col("met_rows")).otherwise(F.col("word_texts"))).alias("among"),
+    )
     entities = once.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    pairs = once.select("entities", F.explode("words").alias("word")).select("word", F.explode("entities").alias("entity"))
-    together = pairs.groupBy("entity", "word").count()
-    share = F.col("count") / F.when(F.col("word_texts") == 1, F.col("rows")).otherwise(F.col("word_texts"))
-    scored = together.join(counts, "word").withColumn("share", share).where(F.col("share") >= least_share).join(entities, "entity")
+    share = F.col("together") / F.col("among")
+    proven = (F.col("linked") >= 0.5) | (F.col("surroundings") >= SURROUNDINGS)
+    scored = pairs.withColumn("share", share).where((F.col("share") >= least_share) & proven).join(entities, "entity")
     most = F.log2(texts / F.col("entity_texts"))
     revealing = scored.where((most > 0) & (most + F.log2("share") >= least_part * most))
     return revealing.groupBy("word").agg(F.max("share").alias("share")).select(
@@ -144,10 +221,10 @@ def personal_spans(docs: DataFrame, least_part: float = 0.5, least_share: float
         decoded = [raw.decode() for raw in texts]
         spans = [patterned_spans(text) for text in decoded]
         entities = [list({_hashed(text[start:end].lower()) for start, _, end in own}) for text, own in zip(decoded, spans)]
-        return entities, [_words(_masked(text, own)) if own else [] for text, own in zip(decoded, spans)]
+        return entities, [_placed_words(text, own) if own else [] for text, own in zip(decoded, spans)]
 
     linked = docs.select("text", F.xxhash64("text").alias("link"))
-    found = map_texts(linked, scan, "entities array<long>, words array<long>", keep=["link"])
+    found = map_texts(linked, scan, f"entities array<long>, words {PLACED}", keep=["link"])
     found = stored(found.where(F.size("entities") > 0), "entities")
     words = stored(revealing_words(docs, found, least_part, least_share), "words")
     passes = max(1, -(-words.count() // PASS_WORDS))
@@ -193,12 +270,13 @@ def sanitised(docs: DataFrame) -> DataFrame:
     are never seen without their entity are removed. Where spans overlap, the first one counts.
     """
     columns = docs.columns
-    found = personal_spans(docs, keep=tuple(columns))
+    own = {"spans": "__own_spans"}
+    found = personal_spans(docs.withColumnsRenamed(own), keep=tuple(own.get(name, name) for name in columns))
 
     def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             rows["text"] = [_replaced(text, spans) for text, spans in zip(rows["text"], rows["spans"])]
-            yield rows[columns]
+            yield rows.drop(columns="spans").set_axis(columns, axis=1)
 
     return found.mapInPandas(clean, docs.schema)
 
