@@ -148,13 +148,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_0
     """Per row of ``docs``: doc_id and score, the probability that its whole text has label 1.
 
     Word vectors come from all texts. The network is fitted on ``labels`` (doc_id, quality 0 or 1;
-    null labels are skipped), on at most ``most_labelled`` rows, chosen by a hash of doc_id. A null or
-    empty text is scored as a text without words. Without any label every score is 0.5.
+    null labels are skipped), on about ``most_labelled`` of them at most, chosen by a hash of doc_id; only these
+    rows leave the tasks. A null or empty text is scored as a text without words. Without any label every score is 0.5.
     """
     vectors = word_vectors(docs)
     features = stored(map_texts(docs, lambda texts: ([pooled(text, vectors) for text in texts],), "features array<double>"), "features")
     known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("double").alias("label"))
-    sample = features.join(known, "doc_id").orderBy(F.xxhash64("doc_id")).limit(most_labelled).toPandas()
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * known.count()
+    chosen = features.join(known, "doc_id").where(share < most_labelled * 1_000_000)
+    sample = chosen.select(F.col("features").cast("array<float>"), "label").toPandas()
     if sample.empty:
         return features.select("doc_id", F.lit(0.5).alias("score"))
     network = Network.learn(np.stack(sample["features"]), sample["label"].to_numpy())

@@ -4,6 +4,8 @@ A fingerprint holds the ``k`` smallest hashes of a text's five-word shingles. Tw
 estimates of the texts' resemblance and containment, one gives the number of distinct shingles, and
 the fingerprints of a document's parts merge into that of the union of their shingles. Fingerprints
 are plain sorted arrays of numbers, and all estimates are column expressions.
+
+The standard error of a resemblance r is sqrt(r * (1 - r) / k): at most 0.0625 for 64 hashes and 0.03 for 256.
 """
 
 from __future__ import annotations

@@ -82,3 +82,15 @@ def test_sketch_estimates(spark):
     whole = sketches.merged_fingerprints(prints.where("doc_id in (1, 2)").withColumn("g", F.lit(1)), ["g"], "text_sketch", 256)
     separate = prints.where("doc_id = 0").first()["text_sketch"]
     assert len(set(whole.first()["text_sketch"]) & set(separate)) >= 250
+
+
+def test_resemblance_errors_of_the_default_size(spark):
+    rows = []
+    for i in range(200):
+        words = [f"w{i}x{j}" for j in range(600)]
+        rows += [(2 * i, " ".join(words[:500])), (2 * i + 1, " ".join(words[100:]))]
+    prints = sketches.fingerprint_texts(documents(spark, rows)).withColumn("pair", F.expr("doc_id div 2"))
+    pairs = prints.where("doc_id % 2 = 0").join(prints.where("doc_id % 2 = 1").select("pair", F.col("text_sketch").alias("other")), "pair")
+    errors = [row[0] - 396 / 596 for row in pairs.select(sketches.resemblance(F.col("text_sketch"), F.col("other"))).collect()]
+    assert abs(sum(errors) / 200) < 0.015
+    assert (sum(error**2 for error in errors) / 200) ** 0.5 < 0.07
