@@ -64,6 +64,20 @@ def test_full_shards_cut_few_groups(spark):
     assert sum(len(own) > 1 for own in shards.values()) < 40
 
 
+def test_related_documents_are_brought_together(spark):
+    # Made-up texts: 400 pairs of related texts, a related group of four of which two are equal, and texts without links.
+    rows = [(i, f"text {i}") for i in range(2000)] + [(2000, "same"), (2001, "same"), (2002, "other"), (2003, None)]
+    groups = [(i, i % 400) for i in range(800)] + [(i, 9999) for i in range(2000, 2004)] + [(1999, None), (777777, 5)]
+    related = spark.createDataFrame(groups, "doc_id long, group long")
+    placed = {row["doc_id"]: row for row in sharding.balanced_shards(documents(spark, rows), 20, related).collect()}
+    sizes = Counter(row["shard"] for row in placed.values())
+    assert len(placed) == 2004 and max(sizes.values()) - min(sizes.values()) <= 1
+    assert len({(row["shard"], row["slot"]) for row in placed.values()}) == 2004
+    assert all(row["slot"] < sizes[row["shard"]] for row in placed.values())
+    assert sum(placed[i]["shard"] == placed[i + 400]["shard"] for i in range(400)) >= 380
+    assert placed[2000]["shard"] == placed[2001]["shard"]
+
+
 def test_sketch_estimates(spark):
     words = [f"w{i}" for i in range(3000)]
     rows = [(0, " ".join(words)), (1, " ".join(words[:2000])), (2, " ".join(words[1000:])), (3, ""), (4, "few words only")]
