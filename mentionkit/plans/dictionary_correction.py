@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mentionkit.plans.documents import document_lines
 from mentionkit.plans.mention_jobs import MATCHES, replace_edge_tables
 from mentionkit.plans.mentions import drug_rows, mentions
-from mentionkit.sources.files import append_dataset, read_dataset, replace_dataset
+from mentionkit.sources.files import append_dataset, read_derived, replace_dataset
 from mentionkit.storage import join_path, new_run_dir
 
 ROW = ["drug_atccode", "drug_name"]
@@ -35,7 +35,7 @@ def correct_dictionary(before: DataFrame, after: DataFrame, pubmed_raw: DataFram
     """
     spark = before.sparkSession
     staged = new_run_dir(spark, "dictionary-correction")
-    old = read_dataset(spark, join_path(out, MATCHES))
+    old = read_derived(spark, join_path(out, MATCHES))
     append_dataset(changed_rows(before, after), join_path(staged, "changed"))
     changed = spark.read.parquet(join_path(staged, "changed"))
     same = F.col("atccode").eqNullSafe(F.col("drug_atccode")) & (F.col("drug") == F.col("drug_name"))

@@ -168,27 +168,35 @@ def parts_in(rows: DataFrame) -> list[int]:
 class KeyedTable:
     """A table with one row per key, of which a step rewrites only the parts that it touches.
 
-    A part's rows are those of the last committed step that wrote it. What an unfinished step left
-    behind is not read, and that step's next run writes its folder from scratch.
+    A part's rows are those of the last committed step that wrote it. A small log says which steps wrote which
+    parts, so reading opens the folders in force and no others. What an unfinished step left behind is not read, and
+    that step's next run writes its folder from scratch.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
         self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self.log = join_path(path, "_parts")
 
     def before(self, step: int, parts: list[int] | None = None) -> DataFrame:
-        """The rows as they were before ``step``, of all parts or the given ones; other parts are not scanned."""
-        if step == 0:
+        """The rows as they were before ``step``, of all parts or the given ones."""
+        folders = []
+        if step > 0:
+            written = self.spark.read.schema("part int, step long").parquet(self.log).where(F.col("step") < step)
+            newest = written.groupBy("part").agg(F.max("step").alias("step")).collect()
+            folders = [
+                join_path(self.path, f"step={row['step']}", f"part={row['part']}") for row in newest if parts is None or row["part"] in parts
+            ]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        stored = self.spark.read.schema(f"{self.schema}, step long, part int").parquet(self.path)
-        stored = stored.where(F.col("step") < step)
-        if parts is not None:
-            stored = stored.where(F.col("part").isin(parts))
-        newest = {row["part"]: row["step"] for row in stored.groupBy("part").agg(F.max("step").alias("step")).collect()}
-        holder = F.get(F.lit([newest.get(part, -1) for part in range(PARTS)]), F.col("part"))
-        return stored.where(F.col("step") == holder).drop("step", "part")
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def write(self, rows: DataFrame, step: int) -> None:
-        write_parts(rows, self.key, join_path(self.path, f"step={step}"))
+        path = join_path(self.path, f"step={step}")
+        write_parts(rows, self.key, path)
+        parts = parts_in(self.spark.read.schema(f"{self.schema}, part int").parquet(path))
+        written = F.explode(F.lit(parts)).alias("part") if parts else F.lit(-1).alias("part")
+        entry = self.spark.range(1).select(written).where("part >= 0")
+        entry.coalesce(1).write.mode("overwrite").parquet(join_path(self.log, f"step={step}"))
 
 
 # Keyed publication table -----------------------------------------------------------------------

@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from mentionkit.storage import new_run_dir
+from mentionkit.storage import join_path
 
 # Text written for a NULL value by the delimited report export (PostgreSQL text format).
 NULL_TEXT = "\\N"
@@ -112,18 +113,39 @@ def append_dataset(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def _copy_in_force(spark: SparkSession, path: str) -> int:
+    """How often the derived table at ``path`` was replaced, less one: -1 if it has no rows yet."""
+    switches = join_path(path, "_switches")
+    if not dataset_exists(spark, switches):
+        return -1
+    return spark.read.schema("number long").parquet(switches).agg(F.max("number")).first()[0]
+
+
+def _copy_path(path: str, number: int) -> str:
+    return join_path(path, f"copy={number % 2}")
+
+
+def read_derived(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that a derived table holds now; see :func:`replace_dataset`."""
+    number = _copy_in_force(spark, path)
+    if number < 0:
+        raise FileNotFoundError(f"no derived table at {path}")
+    return spark.read.parquet(_copy_path(path, number))
+
+
 def replace_dataset(df: DataFrame, path: str) -> DataFrame:
-    """Replace a derived table and return it read back (which also cuts the lineage).
+    """Replace the rows of a derived table and return them read back (which also cuts the lineage).
 
-    An existing table is only touched once the new rows are complete: they are first written to
-    the shared storage root and then copied, so a failing rebuild leaves the old table as it was.
+    The table has two folders, used in turn. New rows go to the one that readers do not use, and a log entry then
+    switches readers over. So a rebuild that fails or stops at any point leaves the old rows in force, ``df`` may read
+    the table that it replaces, and a reader keeps its rows through one rebuild. Two copies are kept at most.
     """
-    if dataset_exists(df.sparkSession, path):
-        staged = new_run_dir(df.sparkSession, "rebuild")
-        df.write.parquet(staged)
-        df = df.sparkSession.read.parquet(staged)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    number = _copy_in_force(spark, path) + 1
+    df.write.mode("overwrite").parquet(_copy_path(path, number))
+    switch = spark.range(1).select(F.lit(number).cast("long").alias("number"))
+    switch.coalesce(1).write.mode("append").parquet(join_path(path, "_switches"))
+    return spark.read.parquet(_copy_path(path, number))
 
 
 def write_new_dataset(df: DataFrame, path: str, *, compression: str = "snappy") -> DataFrame:

@@ -11,6 +11,7 @@ from mentionkit.plans.dictionary_correction import correct_dictionary
 from mentionkit.plans.documents import publications
 from mentionkit.plans.ingest import typed_trials
 from mentionkit.sources import tables as t
+from mentionkit.sources.files import read_derived
 from tests.fixtures import DRUGS, SALES, write_tables
 
 
@@ -48,14 +49,14 @@ def test_a_corrected_dictionary_equals_a_rebuild(spark, scratch):
     mention_jobs.build_edge_tables(spark, before, publications(pubmed), typed_trials(trials), scratch + "/old")
     mention_jobs.build_edge_tables(spark, after, publications(pubmed), typed_trials(trials), scratch + "/new")
     names = [mention_jobs.DRUG_PUBMED, mention_jobs.DRUG_CLINICAL_TRIAL, mention_jobs.DRUG_JOURNAL]
-    old, new = ({name: _rows(spark.read.parquet(f"{scratch}/{side}/{name}")) for name in names} for side in ("old", "new"))
+    old, new = ({name: _rows(read_derived(spark, f"{scratch}/{side}/{name}")) for name in names} for side in ("old", "new"))
     with pytest.raises(Exception, match="NULL code"):
         broken = after.union(spark.createDataFrame([(None, "CATS")], schema))
         correct_dictionary(before, broken, pubmed, trials, scratch + "/old").collect()
-    assert {name: _rows(spark.read.parquet(f"{scratch}/old/{name}")) for name in names} == old
+    assert {name: _rows(read_derived(spark, f"{scratch}/old/{name}")) for name in names} == old
 
     report = correct_dictionary(before, after, pubmed, trials, scratch + "/old")
-    assert {name: _rows(spark.read.parquet(f"{scratch}/old/{name}")) for name in names} == new
+    assert {name: _rows(read_derived(spark, f"{scratch}/old/{name}")) for name in names} == new
     expected = Counter()
     for name, source in zip(names, ("pubmed", "clinical_trial")):
         for place, gone in enumerate([Counter(old[name]) - Counter(new[name]), Counter(new[name]) - Counter(old[name])]):

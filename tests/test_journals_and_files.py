@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mentionkit import reports
 from mentionkit.plans import corrections, file_loads
+from mentionkit.sources import files
 from mentionkit.sources import tables as t
 from tests.fixtures import write_tables
 
@@ -100,8 +101,8 @@ def test_sales_text_load_keeps_old_tables_on_a_malformed_line(spark, scratch, li
     assert loaded == sorted([("2019-01-02", "1", "3", "4", "5.5", "1.0"), (None, "1", None, None, None, None)], key=repr)
     with pytest.raises(Exception):
         file_loads.load_sales_text(spark, [good, _file(scratch, "bad.csv", header + line + "\n")], catalogue, scratch + "/out")
-    assert _rows(spark.read.parquet(scratch + "/out/transaction")) == loaded
-    assert spark.read.parquet(scratch + "/out/nomenclature").first()["product_name"] == "vase; blue"
+    assert _rows(files.read_derived(spark, scratch + "/out/transaction")) == loaded
+    assert files.read_derived(spark, scratch + "/out/nomenclature").first()["product_name"] == "vase; blue"
 
 
 def test_text_lines(spark, scratch):

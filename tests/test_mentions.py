@@ -5,6 +5,7 @@ import pytest
 
 from mentionkit import reports
 from mentionkit.plans import mention_jobs
+from mentionkit.sources.files import read_derived
 from tests.fixtures import write_tables
 
 
@@ -104,7 +105,7 @@ def test_failed_rebuild_keeps_the_old_table(spark, tables, scratch):
     broken = write_tables(spark, scratch + "/broken", drug_terms=[(None, "BROMESTOL")])
     with pytest.raises(Exception, match="NULL code"):
         mention_jobs.publication_mention_table(spark, broken, out)
-    assert spark.read.parquet(out + "/drug_pubmed").count() == before == 7
+    assert read_derived(spark, out + "/drug_pubmed").count() == before == 7
 
 
 def test_mention_run_twice_repeats_documents_not_journals(spark, tables, scratch):

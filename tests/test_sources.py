@@ -1,7 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from mentionkit.sources import files
 from mentionkit.sources.files import (
     convert_csv_to_parquet,
     convert_inferred,
@@ -90,3 +92,19 @@ def test_transaction_file_binds_by_position(spark, scratch):
     schema = "order_id int, date date, prod_price double, prod_qty double, client_id int, prod_id int"
     row = read_delimited(spark, f"{scratch}/tx", schema, date_format="dd-MM-yyyy").first()
     assert (row.order_id, str(row.date), row.prod_price, row.client_id) == (1, "2019-01-01", 100.0, 10)
+
+
+def test_a_derived_table_switches_only_once_its_rows_are_complete(spark, scratch):
+    path = scratch + "/derived"
+    with pytest.raises(FileNotFoundError):
+        files.read_derived(spark, path)
+    first = files.replace_dataset(spark.range(3), path)
+    failing = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        files.replace_dataset(failing, path)
+    assert files.read_derived(spark, path).count() == 3
+    # A table may be rebuilt from its own rows, and its earlier readers keep theirs meanwhile.
+    assert files.replace_dataset(files.read_derived(spark, path).where("id > 0"), path).count() == 2
+    assert first.count() == 3
+    files.replace_dataset(files.read_derived(spark, path).where("id > 1"), path)
+    assert [row["id"] for row in files.read_derived(spark, path).collect()] == [2]
