@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionkit.llm.tables import stored
+from mentionkit.llm.tables import join_keys, stored
 from mentionkit.llm.texts import map_texts
 
 WINDOW = 10
@@ -124,21 +125,37 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 
 def _all_matches(docs: DataFrame, benchmark: DataFrame, window: int, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns with ``__n_words`` and ``__matches``; the names leave room for any of ``docs``."""
+    """The ``keep`` columns with ``__n_words`` and ``__matches``; the names leave room for any of ``docs``.
+
+    A benchmark of several passes reads the texts once for each, but only the digests of matching texts and their
+    matches are written down; the last pass joins them to its rows.
+    """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, -(-size // PASS_BYTES))
-    found = docs.select(*keep, F.col("text").alias("__text"), F.array().cast(MATCH).alias("__matches"))
-    for i in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == i) if passes > 1 else items
-        suffixes = BenchmarkSuffixes.compile([(row.item, row.text.encode()) for row in part.collect()], window)
-        last = i == passes - 1
-        columns = [*keep, "__matches"] if last else [*keep, "__text", "__matches"]
-        found = map_texts(found, _search(suffixes), f"__n_words long, __found {MATCH}", texts=["__text"], keep=columns)
-        found = found.withColumn("__matches", F.concat("__matches", "__found")).drop("__found")
-        if not last:
-            found = stored(found.drop("__n_words"), "matches")
-    return found
+
+    def searched(texts: DataFrame, part: int, columns: list[str]) -> DataFrame:
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part) if passes > 1 else items
+        suffixes = BenchmarkSuffixes.compile([(row.item, row.text.encode()) for row in own.collect()], window)
+        return map_texts(texts, _search(suffixes), f"__n_words long, __matches {MATCH}", texts=["__text"], keep=columns)
+
+    texts = docs.select(*keep, F.col("text").alias("__text"))
+    if passes == 1:
+        return searched(texts, 0, keep)
+    texts = texts.withColumn("__digest", F.coalesce(F.md5("__text"), F.lit("")))
+    earlier = []
+    for part in range(passes - 1):
+        found = searched(texts.select("__text", "__digest"), part, ["__digest"]).where(F.size("__matches") > 0)
+        once = found.groupBy("__digest").agg(F.first("__matches").alias("more"), F.count("*").alias("count"))
+        earlier.append(stored(once, "matches"))
+    gathered = reduce(DataFrame.unionByName, earlier).groupBy("__digest")
+    gathered = gathered.agg(F.flatten(F.collect_list("more")).alias("__more"), F.max("count").alias("count"))
+    gathered = stored(gathered.select("__digest", F.struct("__more").alias("__earlier"), "count"), "matches")
+    last = searched(texts, passes - 1, [*keep, "__digest"])
+    last = last.select("__digest", F.struct(*keep, "__n_words", "__matches").alias("__row"))
+    joined = join_keys(last, gathered, ["__digest"], docs.count(), "left")
+    more = F.coalesce("__earlier.__more", F.array().cast(MATCH))
+    return joined.select(*(F.col("__row")[name].alias(name) for name in [*keep, "__n_words"]), F.concat("__row.__matches", more).alias("__matches"))
 
 
 def _search(suffixes: BenchmarkSuffixes) -> Callable:

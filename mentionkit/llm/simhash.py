@@ -89,6 +89,20 @@ def fingerprints(docs: DataFrame, words_each: int = 3, text: str = "text", keep:
     return map_texts(docs, measure, "print long", texts=[text], keep=keep)
 
 
+def whole_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``tile``, cut only between tiles, so that a task holds a batch and a tile at most."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch])
+        if len(rows):
+            last = int(np.searchsorted(rows["tile"], rows["tile"].iloc[-1]))
+            if last:
+                yield rows[:last]
+            rest = rows[last:]
+    if rest is not None:
+        yield rest
+
+
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints at most ``max_bits`` apart, directly or in steps.
 
@@ -111,14 +125,14 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"tile": [], "print": []}, dtype=np.int64), *batches])
-        tile, own = rows["tile"].to_numpy(), rows["print"].to_numpy()
-        ends = np.searchsorted(tile, tile, side="right")
-        label = np.arange(len(own))
-        for left, right in near_pairs(own.view(np.uint64), ends, max_bits):
-            label = join_labels(label, left, right)
-        linked = label != np.arange(len(own))
-        yield pd.DataFrame({"a": own[linked], "b": own[label[linked]]})
+        for rows in whole_tiles(batches):
+            tile, own = rows["tile"].to_numpy(), rows["print"].to_numpy()
+            ends = np.searchsorted(tile, tile, side="right")
+            label = np.arange(len(own))
+            for left, right in near_pairs(own.view(np.uint64), ends, max_bits):
+                label = join_labels(label, left, right)
+            linked = label != np.arange(len(own))
+            yield pd.DataFrame({"a": own[linked], "b": own[label[linked]]})
 
     dealt = tiles.repartition("tile").sortWithinPartitions("tile")
     return dealt.mapInPandas(compare, "a long, b long")

@@ -2,8 +2,8 @@
 
 Two deterministic transducers run in cascade. The first reads character classes and emits a mark
 wherever the tokenizer's split pattern begins a new piece. The second reads pieces; each of its
-transitions carries the number of tokens that the vocabulary gives for the piece, worked out once
-when the piece is first seen.
+transitions carries the number of tokens in the piece, compiled from the vocabulary's merges when
+the piece is first seen.
 
 A text is cut into equal chunks that are read side by side. For each chunk the first machine's
 *state map* (exit state for every entry state) is computed; the maps compose associatively, so a
@@ -16,12 +16,12 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from mentionkit.llm.texts import map_texts
 
@@ -120,6 +120,16 @@ def piece_starts(kinds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for the characters from 256 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}
+    others = iter(range(0x100, 0x200))
+    return [chr(byte if byte in printable else next(others)) for byte in range(256)]
+
+
 class TokenCounter:
     """Counts tokens as the vocabulary's own library gives them, special strings included."""
 
@@ -134,13 +144,42 @@ class TokenCounter:
             or not splitter.get("use_regex", True)
         ):
             raise ValueError("only byte-level BPE vocabularies without normalizer or prefix space can be compiled")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.symbols = byte_symbols()
+        model = parts["model"]
+        unusual = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        if any(map(model.get, unusual)) or not model["vocab"].keys() >= set(self.symbols):
+            raise ValueError("only vocabularies of all bytes and plain merges can be compiled")
+        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        self.ranks = {(left, right): rank for rank, (left, right) in enumerate(merges)}
         special = sorted((token["content"] for token in parts["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
         self.edges: dict[str, int] = {}
 
+    def tokens_in(self, piece: str) -> int:
+        """Tokens of one piece: neighbours are merged by rank, those of equal rank from left to right."""
+        parts = [self.symbols[byte] for byte in piece.encode()]
+        size = tokens = len(parts)
+        rank = self.ranks.get
+        waiting = [(found, i) for i, pair in enumerate(zip(parts, parts[1:])) if (found := rank(pair)) is not None]
+        heapify(waiting)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        while waiting:
+            found, i = heappop(waiting)
+            j = after[i]
+            if j == size or rank((parts[i], parts[j])) != found:
+                continue  # one of the two has been merged since
+            parts[i] += parts[j]
+            parts[j] = ""
+            after[i] = j = after[j]
+            tokens -= 1
+            if j < size:
+                before[j] = i
+                if (found := rank((parts[i], parts[j]))) is not None:
+                    heappush(waiting, (found, i))
+            if (h := before[i]) >= 0 and (found := rank((parts[h], parts[i]))) is not None:
+                heappush(waiting, (found, h))
+        return tokens
+
     def count(self, texts: list[bytes]) -> np.ndarray:
         """Tokens of each text."""
         if not texts:
@@ -164,9 +203,8 @@ class TokenCounter:
         pieces = [joined[a:b] for a, b in zip(starts.tolist(), stops.tolist())]
         if len(self.edges) > MOST_PIECES:
             self.edges.clear()
-        if new := list(set(pieces).difference(self.edges)):
-            encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.edges.update(zip(new, (len(tokens) for tokens in encoded)))
+        new = set(pieces).difference(self.edges)
+        self.edges.update(zip(new, map(self.tokens_in, new)))
         counts = np.fromiter(map(self.edges.__getitem__, pieces), dtype=np.int64, count=len(pieces))
         owner = np.array(owners, dtype=np.int64)[segment]
         return totals + np.bincount(owner, weights=counts, minlength=len(texts)).astype(np.int64)

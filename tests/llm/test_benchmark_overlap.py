@@ -40,7 +40,11 @@ def test_report_equals_brute_force(spark, monkeypatch, pass_bytes):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     rows = benchmark_overlap.overlap_report(documents(spark, texts), benchmark).collect()
     got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["n_items"], r["items_sha256"], r["contaminated"]) for r in rows}
-    assert got == {i: plain_report(text, items) for i, text in texts}
+    expected = {i: plain_report(text, items) for i, text in texts}
+    assert got == expected
+    kept = benchmark_overlap.without_benchmark_texts(documents(spark, texts * 2), benchmark)
+    assert kept.columns == documents(spark, texts).columns
+    assert sorted(row["doc_id"] for row in kept.collect()) == sorted(2 * [i for i in expected if not expected[i][-1]])
 
 
 def test_longest_match_and_its_place(spark):

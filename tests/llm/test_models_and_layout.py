@@ -1,6 +1,9 @@
+import math
 import random
+import warnings
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from mentionkit.llm import languages, mixing, quality, sharding, sketches
@@ -37,6 +40,47 @@ def test_rates_meet_targets(spark):
     assert set(copies) == {row["doc_id"] for row in docs.collect()} and max(copies.values()) > 1
 
 
+def test_weights_set_the_token_shares_and_misses_are_told(spark):
+    rows = [row for row in language_rows(400) if row[2] == "aa" or row[0] % 5 == 0]
+    docs = documents(spark, rows)
+
+    def shares(frame):
+        words = Counter()
+        for row in frame.collect():
+            words[row["lang"]] += len(row["text"].split())
+        return {lang: count / sum(words.values()) for lang, count in words.items()}
+
+    assert shares(docs)["bb"] < 0.25
+    with warnings.catch_warnings():
+        warnings.filterwarnings("error", message="no allowed rates")
+        even = shares(mixing.mixed(docs, docs, weights={"aa": 1, "bb": 1}))
+    assert abs(even["bb"] - 0.5) < 0.05
+    with pytest.warns(UserWarning, match="aa .* instead of 0"):
+        mixing.mixing_rates(docs, docs, weights={"aa": 0, "bb": 1})
+    with pytest.raises(ValueError, match="bb"):
+        mixing.mixing_rates(docs, docs, weights={"aa": 1})
+
+
+def test_posteriors_equal_a_plain_classifier(spark):
+    rows = [*language_rows(120), (500, "kolo schwup kolo"), (501, None), (502, "unseen words")]
+    docs = documents(spark, rows)
+    domains, members = mixing.domain_posteriors(docs, docs, "lang", vocabulary=6)
+    words = {lang: Counter(word for _, text, own in language_rows(120) if own == lang for word in text.split()) for lang in domains}
+    # The JVM lower-cases like Python for these made-up words.
+    both = words["aa"] + words["bb"]
+    top = sorted(both, key=lambda word: (-both[word], word))[:6]
+    sizes = {lang: sum(words[lang][word] for word in top) + 0.5 * 6 for lang in domains}
+    got = {row["doc_id"]: row for row in members.collect()}
+    for doc_id, text, *_ in rows:
+        own = (text or "").split()
+        known = [word for word in own if word in top]
+        weight = min(1, mixing.EVIDENCE / max(1, len(known)))
+        scores = [weight * sum(math.log((words[lang][word] + 0.5) / sizes[lang]) for word in known) for lang in domains]
+        likely = [math.exp(score - max(scores)) for score in scores]
+        assert got[doc_id]["tokens"] == len(own)
+        assert abs(got[doc_id]["p0"] - likely[0] / sum(likely)) < 1e-9
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     pick = random.Random(8)
     texts = [f"text {pick.randrange(150)}" for _ in range(300)] + ["hot"] * 200 + [None] * 3 + [f"single {i}" for i in range(314)]

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import xxhash
 
 from mentionkit.llm import simhash
@@ -44,3 +45,13 @@ def test_groups_equal_brute_force_even_in_small_tiles(spark, monkeypatch):
     labels = join_labels(np.arange(len(prints)), *np.nonzero(near))
     assert [got[i]["fingerprint"] for i in range(len(texts))] == [f"{int(value):016x}" for value in prints]
     assert [got[i]["component_id"] for i in range(len(texts))] == labels.tolist()
+
+
+def test_tiles_stay_whole_across_batches():
+    tiles = [1] * 3 + [2] + [4] * 9 + [7]
+    rows = pd.DataFrame({"tile": tiles, "print": range(len(tiles))})
+    for size in range(1, 16):
+        parts = list(simhash.whole_tiles(rows[i : i + size] for i in range(0, len(rows), size)))
+        assert pd.concat(parts)["print"].tolist() == rows["print"].tolist()
+        assert sum(part["tile"].nunique() for part in parts) == 4
+    assert not list(simhash.whole_tiles(iter([])))

@@ -23,3 +23,9 @@ def test_counts_equal_the_library(texts):
 def test_chunk_length_does_not_matter():
     kinds = character_classes()[[ord(char) for char in "It's  we'll\n\n go 12'ers   " * 40]]
     assert all((run_machine(kinds, chunk) == run_machine(kinds, 4096)).all() for chunk in (1, 7, 64))
+
+
+def test_long_pieces_and_repeated_letters():
+    texts = ["x" * 30_000, "ab" * 9_999 + "a", "aaaab" * 4_000, "\u0301e" * 3_000]
+    expected = [len(found.ids) for found in LIBRARY.encode_batch(texts, add_special_tokens=False)]
+    assert COUNTER.count([text.encode() for text in texts]).tolist() == expected
