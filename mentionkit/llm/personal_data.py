@@ -66,7 +66,7 @@ def patterned_spans(text: str) -> list[tuple[int, int, int]]:
     found = [(start, 0, end) for start, end in emails(text)] if "@" in text else []
     if DIGITS.search(text):
         for match in IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+            if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in match[0].split(".")):
                 found.append((match.start(), 1, match.end()))
         for match in CARD.finditer(text):
             digits = match[0].replace(" ", "").replace("-", "")
@@ -255,11 +255,15 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count(kind: int) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+
 def personal_data_report(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, the number of spans of each pattern, the digest of their list, and all spans."""
     found = personal_spans(docs)
     patterns = F.filter("spans", lambda s: s["kind"] < 4)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+    counts = [_count(kind) for kind in range(4)]
     return found.select("doc_id", *counts, F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 

@@ -3,7 +3,7 @@
 import random
 import re
 
-from mentionkit.llm.personal_data import patterned_spans, sanitised
+from mentionkit.llm.personal_data import patterned_spans, personal_data_report, sanitised
 from tests.llm.rows import documents
 
 PATTERNS = [
@@ -37,6 +37,16 @@ def test_long_runs_take_linear_time():
     assert patterned_spans("a" * 300_000 + "@" * 1000 + "1" * 300_000) == []
 
 
+def test_report_counts_each_kind_by_itself(spark):
+    rows = [(1, "a@x.org and b@x.org, 10.0.0.1"), (2, "call +44 20 7946 0958"), (3, "4539578763621486"), (4, None)]
+    report = personal_data_report(documents(spark, rows)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert sorted(map(tuple, report)) == [(1, 2, 1, 0, 0), (2, 0, 0, 0, 1), (3, 0, 0, 1, 0), (4, 0, 0, 0, 0)]
+
+
+def test_leading_zeros_of_any_number_are_read():
+    assert patterned_spans("0" * 5000 + "1.2.3.4") == [(0, 1, 5007)]
+
+
 def test_revealing_words_go_and_copied_passages_stay(spark):
     pick = random.Random(6)
     fill = ["green", "table", "river", "window", "stone", "paper", "cloud", "garden"]
