@@ -1,3 +1,5 @@
+import re
+
 import hypothesis.strategies as st
 from hypothesis import HealthCheck, given, settings
 
@@ -75,6 +77,18 @@ def test_plan_has_no_python_or_cartesian_product(spark):
     assert "BroadcastHashJoin" in plan
 
 
+def test_a_short_key_does_not_shorten_the_anchors_of_longer_ones(spark):
+    docs = spark.createDataFrame([(t,) for t in TITLES], "title string")
+    terms = spark.createDataFrame([("A", "ACE"), ("B", "ACETANOL"), ("C", "ACETAMINE")], "code string, name string")
+    plan = containment_join(docs, terms, "title", "name")._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"substring\(__term_key#\d+, 1, (\d+)\)", plan)) == {"6"}
+
+
+def test_places_count_characters_beyond_the_basic_plane(spark):
+    titles, names = ["\U0001f48a\U0001f48a acetanol\nace", "\U0001f48a"], [("A", "ace"), ("B", "ACETANOL"), ("C", "\U0001f48a"), ("D", "L\nACE")]
+    assert run(spark, titles, names) == brute_force(titles, names)
+
+
 _alphabet = st.sampled_from(list("abcAB ßﬁ"))
 
 
