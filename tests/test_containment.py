@@ -2,7 +2,9 @@ import re
 
 import hypothesis.strategies as st
 from hypothesis import HealthCheck, given, settings
+from pyspark.sql import functions as F
 
+from mentionkit.operators import containment
 from mentionkit.operators.containment import containment_join
 
 # Made-up titles and names covering the matching edge cases.
@@ -89,6 +91,19 @@ def test_places_count_characters_beyond_the_basic_plane(spark):
     assert run(spark, titles, names) == brute_force(titles, names)
 
 
+def test_only_places_where_a_name_can_begin_reach_the_dictionary(spark):
+    docs = spark.createDataFrame([("A STUDY OF ACETANOL AND [ACE]",), ("",)], "title string").withColumn(containment._TEXT, F.col("title"))
+    begins = containment._begins_with(["ACE", "ACETA", "[A", "Z"])
+    found = containment._positions(docs, [0, 3, 6], begins).select(containment._POS, containment._GRAM).collect()
+    assert sorted(map(tuple, found)) == [(1, ""), (1, ""), (12, "ACE"), (12, "ACETAN"), (25, "[AC"), (26, "ACE")]
+
+
+def test_dictionaries_with_too_many_beginnings_list_shorter_ones(spark, monkeypatch):
+    for most in 0, 3, 8:
+        monkeypatch.setattr(containment, "MOST_BEGINNINGS", most)
+        assert run(spark, TITLES, NAMES) == brute_force(TITLES, NAMES)
+
+
 _alphabet = st.sampled_from(list("abcAB ßﬁ"))
 
 
