@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mentionkit.functions.dates import publication_date
 from mentionkit.functions.ids import int32_id
+from mentionkit.operators.broadcast import bounded_broadcast
 from mentionkit.plans.incremental import BATCH, BatchLog, batch_names, land_batches, latest_versions, publication_candidates
 from mentionkit.sources import tables
 from mentionkit.storage import join_path, new_run_dir
@@ -28,6 +29,15 @@ def _stored(spark: SparkSession, table_dir: str, step: int) -> DataFrame:
     return rows.where(F.col("step") < step).drop("step")
 
 
+def last_states(versions: DataFrame, ids: DataFrame) -> DataFrame:
+    """The newest state of each publication in ``ids``.
+
+    The ids of one batch go to the stored versions, which grow with every batch and would else be shuffled each time.
+    """
+    known = versions.join(bounded_broadcast(ids), "id", "left_semi")
+    return known.groupBy("id").agg(F.max_by(F.struct("title", "date", "journal"), "valid_from").alias("last"))
+
+
 def merge_history(pubmed_raw: DataFrame, table_dir: str) -> DataFrame:
     """Merge the batches of ``pubmed_raw`` that the history in ``table_dir`` lacks; returns the whole history.
 
@@ -45,11 +55,11 @@ def merge_history(pubmed_raw: DataFrame, table_dir: str) -> DataFrame:
     if done and pending and pending[0] < max(done):
         raise ValueError(f"batch {pending[0]} comes before {max(done)}, which is already merged")
     for step, name in enumerate(pending, log.next_step()):
-        rows = latest_versions(publication_candidates(landing.where(F.col(BATCH) == name)))
+        lines = publication_candidates(landing.where(F.col(BATCH) == name))
+        rows = latest_versions(lines)
         state = F.struct("title", publication_date("date_text").alias("date"), "journal")
         states = rows.select("id", state.alias("state"), F.col("src_file").alias("valid_from"))
-        versions = _stored(spark, table_dir, step).join(states.select("id"), "id", "left_semi")
-        last = versions.groupBy("id").agg(F.max_by(F.struct("title", "date", "journal"), "valid_from").alias("last"))
+        last = last_states(_stored(spark, table_dir, step), lines.select("id"))
         changed = states.join(last, "id", "left").where(~F.col("state").eqNullSafe(F.col("last")))
         changed.select("id", "state.*", "valid_from").write.mode("overwrite").parquet(join_path(table_dir, "versions", f"step={step}"))
         log.record([name], step)

@@ -24,6 +24,19 @@ PUBLICATIONS = [
 ]
 
 
+def test_a_batch_does_not_shuffle_the_stored_versions(spark):
+    versions = spark.createDataFrame([(1, "a", None, "J", "p_1"), (1, "b", None, "J", "p_2"), (2, "c", None, "J", "p_1")], history.VERSIONS)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        last = history.last_states(versions, spark.createDataFrame([(1,), (1,), (3,)], "id int"))
+        assert [(row["id"], row["last"]["title"]) for row in last.collect()] == [(1, "b")]
+        plan = last._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_history_keeps_every_version_and_resumes(spark, scratch):
     feed = spark.createDataFrame(PUBLICATIONS, RAW_SCHEMAS["pubmed_raw"])
     history.merge_history(feed.where("src_file < 'p_3'"), scratch)
