@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from mentionkit.functions.dates import sale_date
 from mentionkit.functions.sales import exact_amount
+from mentionkit.operators.broadcast import row_count_at_most
 from mentionkit.plans.sales_analytics import product_pair_baskets
 
+# Products whose lists of companions may be sent to every executor.
+MOST_LISTED = 500_000
+
 
 def revenue_completeness(shop_txn: DataFrame) -> DataFrame:
     """Per sale month and batch file: revenue added by the file, known after it, and its share of the final sum.
@@ -64,10 +68,19 @@ def client_product_recommendations(
         pairs.select("product_b", "product_a", "orders")
     )
     strongest = Window.partitionBy("prod_id").orderBy(F.desc("orders"), "companion")
-    kept = sides.withColumn("place", F.row_number().over(strongest)).where(F.col("place") <= companions).drop("place")
-    bought = lines.where("client_id is not null").select("client_id", "prod_id").distinct()
-    scores = bought.join(kept, "prod_id").groupBy("client_id", "companion").agg(F.sum("orders").alias("score"))
-    new = scores.withColumnRenamed("companion", "prod_id").join(bought, ["client_id", "prod_id"], "left_anti")
+    kept = sides.withColumn("place", F.row_number().over(strongest)).where(F.col("place") <= companions)
+    # One row per product lists its companions and, without a score, the product itself, which tells what was bought.
+    own = known.select("prod_id", F.col("prod_id").alias("companion"), F.lit(None).cast("long").alias("orders"))
+    listed = own.union(kept.drop("place")).groupBy("prod_id").agg(
+        F.collect_list(F.struct("companion", "orders")).alias("companions")
+    )
+    # A client's products are dealt out by client once, and its candidates are found, summed and ranked where they lie.
+    bought = lines.where("client_id is not null").select("client_id", "prod_id").distinct().repartition("client_id")
+    listed = F.broadcast(listed) if row_count_at_most(known, MOST_LISTED) else listed
+    found = bought.join(listed, "prod_id").select("client_id", F.explode("companions").alias("c"))
+    scores = found.groupBy("client_id", F.col("c.companion").alias("prod_id")).agg(
+        F.sum("c.orders").alias("score"), F.bool_or(F.col("c.orders").isNull()).alias("bought")
+    )
     best = Window.partitionBy("client_id").orderBy(F.desc("score"), "prod_id")
-    ranked = new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    ranked = scores.where(~F.col("bought")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     return ranked.select("client_id", "rank", "prod_id", "score")

@@ -1,5 +1,7 @@
 """Reports over the small made-up tables, compared with rows worked out by hand."""
 
+import re
+
 import pytest
 
 from mentionkit import reports
@@ -171,3 +173,7 @@ def test_recommendations(spark, scratch):
     folder = write_tables(spark, scratch + "/t", shop_txn=sales, nomenclature=[(i, "DECO", "x") for i in (1, 2, 3)])
     found = reports.client_product_recommendations(spark, folder).collect()
     assert _texts(found) == _texts([(10, 1, 3, 1), (20, 1, 3, 1), (30, 1, 2, 2), (30, 2, 3, 1), (40, 1, 2, 2)])
+    # Only the products that each client bought are dealt out by client, and not their many companions.
+    plan = reports.client_product_recommendations(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\(client_id#\d+L?, (\w+)", plan)
+    assert [column for column in dealt if not column.isdigit()] == ["prod_id"] and len(dealt) == 2
