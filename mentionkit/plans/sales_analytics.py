@@ -327,7 +327,8 @@ def revenue_subtotals(shop_txn: DataFrame, nomenclature: DataFrame) -> DataFrame
 
     ``level`` names what a row covers: month_type, month, type or total; it tells a subtotal from lines without a
     type, which both have a NULL ``product_type``. Lines are paired with types as in
-    :func:`monthly_revenue_by_type` and summed per month, type and client before the subtotals are taken.
+    :func:`monthly_revenue_by_type` and summed per month, type and client before the subtotals are taken. A client is
+    counted at its first such sum in a month, of a type and overall, so no level has to gather its clients again.
     """
     lines = sales_lines(shop_txn).where(F.col("sale_date").isNotNull())
     cat = bounded_broadcast(nomenclature.select("product_id", "product_type"))
@@ -335,14 +336,23 @@ def revenue_subtotals(shop_txn: DataFrame, nomenclature: DataFrame) -> DataFrame
     sums = paired.groupBy(month_start("sale_date").alias("month"), "product_type", "client_id").agg(
         F.sum(exact_amount()).alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
-    levels = F.element_at(F.lit(["month_type", "month", "type", "total"]), F.grouping_id().cast("int") + 1)
+    level = F.grouping_id().cast("int") + 1
+    firsts = {
+        "in_month": Window.partitionBy("client_id", "month").orderBy("product_type"),
+        "of_type": Window.partitionBy("client_id", "product_type").orderBy("month"),
+        "first": Window.partitionBy("client_id").orderBy("month", "product_type"),
+    }
+    counted = sums.repartition("client_id").withColumns(
+        {name: F.when(F.row_number().over(place) == 1, F.col("client_id")) for name, place in firsts.items()}
+    )
+    clients = F.array(*(F.count(name) for name in ("client_id", *firsts)))
     return (
-        sums.cube("month", "product_type")
+        counted.cube("month", "product_type")
         .agg(
-            levels.alias("level"),
+            F.element_at(F.lit(["month_type", "month", "type", "total"]), level).alias("level"),
             F.sum("revenue").cast("double").alias("revenue"),
             F.sum("lines").alias("lines"),
-            F.countDistinct("client_id").alias("clients"),
+            F.element_at(clients, level).alias("clients"),
         )
         .where("lines > 0")  # without any line there is no total either
         .select("level", "month", "product_type", "revenue", "lines", "clients")

@@ -80,6 +80,21 @@ def test_subtotals_tell_missing_types_apart(spark):
     assert _rows(sales_analytics.revenue_subtotals(_lines(spark, []), catalogue)) == []
 
 
+def test_subtotals_count_clients_without_gathering_them_per_level(spark):
+    sold = [
+        (1, "01-01-2019", 1.0, 1.0, 7, 1), (2, "02-01-2019", 1.0, 1.0, 7, 2), (3, "02-02-2019", 1.0, 1.0, 7, 1),
+        (4, "02-02-2019", 1.0, 1.0, None, 1), (5, "03-02-2019", 1.0, 1.0, 8, 2),
+    ]
+    catalogue = spark.createDataFrame([(1, "DECO", "vase"), (2, "MEUBLE", "sofa")], RAW_SCHEMAS["nomenclature"])
+    totals = sales_analytics.revenue_subtotals(_lines(spark, sold), catalogue)
+    january, february = dt.date(2019, 1, 1), dt.date(2019, 2, 1)
+    assert _rows(totals.where("level <> 'month_type'").select("level", "month", "product_type", "clients")) == sorted(
+        [("month", january, None, 1), ("month", february, None, 2), ("type", None, "DECO", 1), ("type", None, "MEUBLE", 2), ("total", None, None, 2)],
+        key=repr,
+    )
+    assert "distinct" not in totals._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_yearly_best_sellers_stay_within_the_error(spark):
     # 30 products of falling frequency beside 3,000 that sell alike, over three months of different taste.
     rows = spark.range(60_000).selectExpr(
