publication_json_load: don't go back to the file for each numeric id

Symptom: Loading publications from JSON took 47 task seconds for 510,037 objects in the stage that writes the base table, though parsing the same files for the date report took 4.
Evidence: Reading a JSON number into a text column makes Spark fetch its bytes from the file again. A 56 kB file with 4,000 numeric ids caused 15.8 MB of reads.
Fix: Ids are read as variants, which keep the number as parsed, and turned into text from there. Numbers such as 7.0 still fail the load.
Effect: at 1 GB of input CPU 1050 -> 348 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 64.23 -> 2.46 GB, longest task 73 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5332 -> 1122 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 387.04 -> 14.97 GB, longest task 213 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1077 -> 331 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 64.22 -> 2.45 GB, longest task 76 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -87,12 +87,16 @@ def load_publication_json(spark: SparkSession, source: str | Sequence[str], out_
     is no 32-bit integer fails the load before anything is appended. The date values that do not parse
     are reported beside the table. Returns the table.
     """
-    objects = spark.read.schema("id string, title string, date string, journal string").json(
+    # A variant holds a number as parsed. To read one as text, Spark would go back to its place in the file.
+    objects = spark.read.schema("id variant, title string, date string, journal string").json(
         source, multiLine=True, mode="FAILFAST"
     )
-    missing = strip_space("id") == ""
+    # As text, a variant's 7.0 would be 7, a valid id. A double keeps the point.
+    fraction = F.startswith(F.schema_of_variant("id"), F.lit("DECIMAL"))
+    text = F.when(fraction, F.variant_get("id", "$", "double").cast("string")).otherwise(F.variant_get("id", "$", "string"))
+    missing = strip_space(text) == ""
     rows = objects.select(
-        F.when(~F.coalesce(missing, F.lit(False)), checked_int32_id("id")).alias("id"),
+        F.when(~F.coalesce(missing, F.lit(False)), checked_int32_id(text)).alias("id"),
         "title",
         publication_date("date").alias("date"),
         "journal",

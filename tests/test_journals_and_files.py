@@ -1,5 +1,6 @@
 """Hand-written results over the small made-up tables, and loads from made-up text files."""
 
+import json
 import os
 
 import pytest
@@ -123,6 +124,26 @@ def test_publications_from_json(spark, scratch):
     assert _rows(spark.read.schema(loaded.schema).parquet(scratch + "/base/pubmed")) == expected
 
 
+@pytest.mark.parametrize("number", ["7.0", "1e0", "0.0", "12345678901", "123456789012345678901", "true", "null", '{"a": 7}', "[7]"])
+def test_json_ids_that_are_no_whole_32_bit_numbers_fail(spark, scratch, number):
+    source = _file(scratch, "a.json", f'[{{"id": 5, "title": "fine"}}, {{"id": {number}, "title": "not"}}]')
+    with pytest.raises(Exception, match="invalid publication id"):
+        file_loads.load_publication_json(spark, source, scratch + "/base")
+    assert not files.dataset_exists(spark, scratch + "/base/pubmed")
+
+
+def test_json_file_is_not_read_again_for_each_number(spark, scratch):
+    source = _file(scratch, "a.json", json.dumps([{"id": i} for i in range(-2000, 2000)]))
+
+    def bytes_read():
+        return sum(store.getBytesRead() for store in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    loaded = file_loads.load_publication_json(spark, source, scratch + "/base")
+    assert 0 < bytes_read() - before < 5 * os.path.getsize(source)
+    assert sorted(row["id"] for row in loaded.collect()) == [*range(-2000, 2000)]
+
+
 def test_corrected_batches_replace_their_rows_only(spark, scratch):
     line = ("02-01-2020", 0.1, 3.0, 7, 1)
     rows = [(1, *line, "b"), (1, *line, "b"), (1, *line, "a"), (1, *line, "a"), (2, None, None, 1.0, 7, 1, "b"), (2, None, None, 1.0, 7, 1, "b")]
