misspelt_drug_mentions: split the titles into words once

Symptom: The query spent 90 task seconds in two stages that each read all 683,454 titles and split them into words.
Evidence: Words were counted once to find the misspelt ones, and then counted again from the titles to join the number of lines back on.
Fix: The search for words one character away from a name now keeps the further columns of a word, so each count stays with its word and the last join is gone.
Effect: at 1 GB of input CPU 1277 -> 675 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 53 -> 50 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 6919 -> 3301 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 1.31 GB, longest task 226 -> 193 s, peak JVM execution memory of a task 136 -> 102 MB; with hot keys, at 1 GB of input CPU 1175 -> 661 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 60 -> 50 s, peak JVM execution memory of a task 136 -> 102 MB.

@@ -22,11 +22,12 @@ def shortened(text: Column) -> Column:
 def one_edit_pairs(words: DataFrame, names: DataFrame) -> DataFrame:
     """The distinct pairs (word, name) that one inserted, removed or replaced character makes equal.
 
-    ``words`` has a column ``word`` and ``names`` a column ``name``; nulls match nothing.
+    ``words`` has a column ``word`` and ``names`` a column ``name``; nulls match nothing. Further columns of ``words``
+    stay with their word.
     """
     known = names.select("name").where("name is not null").distinct()
     lengths = known.agg(F.min(F.length("name")), F.max(F.length("name"))).first()
-    found = words.select("word").where(F.length("word").between((lengths[0] or 0) - 1, (lengths[1] or 0) + 1)).distinct()
+    found = words.where(F.length("word").between((lengths[0] or 0) - 1, (lengths[1] or 0) + 1)).distinct()
     found = found.withColumn("form", F.explode(shortened(F.col("word"))))
     pairs = found.join(known.withColumn("form", F.explode(shortened(F.col("name")))), "form")
-    return pairs.where(F.levenshtein("word", "name") == 1).select("word", "name").distinct()
+    return pairs.where(F.levenshtein("word", "name") == 1).select(*words.columns, "name").distinct()

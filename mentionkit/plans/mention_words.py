@@ -71,4 +71,4 @@ def misspelt_drug_mentions(drug_terms: DataFrame, documents: DataFrame) -> DataF
     counts = found.groupBy("word").agg(F.count(F.lit(1)).alias("lines"))
     pairs = one_edit_pairs(counts, names).where(~F.contains("word", "name"))
     pairs = pairs.join(names.select(F.col("name").alias("word")), "word", "left_anti")
-    return names.join(pairs, "name").join(counts, "word").select("drug_atccode", "name", "word", "lines")
+    return names.join(pairs, "name").select("drug_atccode", "name", "word", "lines")

@@ -85,6 +85,18 @@ def test_misspelt_names(spark):
     ]
 
 
+def test_misspelt_names_split_the_titles_once(spark):
+    drugs = spark.createDataFrame([("A1", "VELORIXAN")], "atccode string, drug string")
+    found = mention_words.misspelt_drug_mentions(drugs, _docs(spark, ["veloixan"]))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
+
+
+def test_one_edit_pairs_keep_further_columns(spark):
+    words = spark.createDataFrame([("abd", 2), ("abd", 2), ("abd", None), ("xyz", 1), (None, 4)], "word string, lines int")
+    names = spark.createDataFrame([("abc",), ("abc",), ("ab",), (None,)], "name string")
+    assert set(map(tuple, one_edit_pairs(words, names).collect())) == {("abd", n, name) for n in (2, None) for name in ("abc", "ab")}
+
+
 def _peeled(links, lefts):
     """Core numbers by taking away nodes of too few neighbours, one k after the other."""
     near = defaultdict(set)
