@@ -25,9 +25,10 @@ def stream_trial_reregistrations(
     month = file_month("src_file")
     days = (F.year(month) * 12 + F.month(month)) * 86400
     lines = read_batch_stream(spark, landing, "trial_raw", max_files_per_trigger)
-    lines = lines.select("id", "src_file", F.timestamp_seconds(days).alias("time")).where("id is not null and time is not null")
-    # Another file of the newest month may still come, hence a day of delay.
-    lines = lines.withWatermark("time", "1 day").dropDuplicates(["id", "src_file", "time"])
+    lines = lines.select("id", "src_file", F.timestamp_seconds(days).alias("time")).where("id is not null")
+    # Another file of the newest month may still come, hence a day of delay. Lines without a time are dropped behind the
+    # watermark, which they don't move. Before it, Spark would work out every month once more to filter the scan.
+    lines = lines.withWatermark("time", "1 day").where("time is not null").dropDuplicates(["id", "src_file", "time"])
     originals = lines.select(F.col("id").alias("original_id"), F.col("src_file").alias("original_file"), F.col("time").alias("original_time"))
     copies = lines.where(F.endswith("id", F.lit("x"))).select(
         F.col("id").alias("copy_id"), F.col("src_file").alias("copy_file"), F.col("time").alias("copy_time")

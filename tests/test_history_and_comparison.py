@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mentionkit.operators.compare import line_differences
 from mentionkit.plans import history, incremental
 from mentionkit.sources.tables import RAW_SCHEMAS
+from mentionkit.streaming import trials
 from mentionkit.streaming.trials import stream_trial_reregistrations
 
 
@@ -103,3 +104,24 @@ def test_streamed_reregistrations_do_not_depend_on_the_batches(spark, scratch, f
         if f"{trial}x" in TRIALS[b] and abs(number[a] - number[b]) <= 3
     }
     assert _rows(got) == sorted(expected, key=repr) and len(expected) == 5
+
+
+def test_file_months_are_worked_out_once(spark, scratch, monkeypatch, capsys):
+    streams = []
+    os.makedirs(f"{scratch}/job/pairs")
+    monkeypatch.setattr(trials, "run_to_completion", lambda writer: streams.append(writer._df))
+    spark.createDataFrame([("T1", None, None, None, "trials_2019_01.csv")], RAW_SCHEMAS["trial_raw"]).write.parquet(f"{scratch}/landing")
+    trials.stream_trial_reregistrations(spark, f"{scratch}/landing", f"{scratch}/job")
+    streams[0].explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert filters and not any("regexp_extract" in line for line in filters)
+
+
+def test_trial_files_without_a_month_are_left_out(spark, scratch):
+    files = ["trials.csv", "trials_2019_01.csv", "trials_2019_13.csv", "trials_2019_02.csv", "trials_2019_00.csv", "trials_2019_04.csv"]
+    for i, name in enumerate(files):
+        rows = [(trial, None, None, None, name) for trial in ("T1", "T1x", "T1x", None)]
+        spark.createDataFrame(rows, RAW_SCHEMAS["trial_raw"]).coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+    got = trials.stream_trial_reregistrations(spark, f"{scratch}/landing", f"{scratch}/job", max_files_per_trigger=1)
+    dated = files[1::2]
+    assert _rows(got) == sorted(("T1", a, b) for a in dated for b in dated)
